@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clicktrail.operators.sessions import PAGE_TRANSITIONS_SQL
 from clicktrail.workspace import ensure_checkpoint_dir
 
 
@@ -97,8 +98,9 @@ def page_rank(
     return ranks.select(F.col("page").alias("page_url"), "rank")
 
 
-# Reference query in DuckDB SQL over a view named ``page_transitions`` (from_page, to_page, transitions).
-NEXT_PAGE_MODEL_SQL = """
+# Reference query in DuckDB SQL (session time zone UTC) over a view named ``click_events``.
+NEXT_PAGE_MODEL_SQL = f"""
+WITH page_transitions AS ({PAGE_TRANSITIONS_SQL})
 SELECT from_page, arg_min(to_page, (-transitions, to_page)) AS next_page,
        max(transitions) / sum(transitions) AS probability, sum(transitions)::BIGINT AS support
 FROM page_transitions GROUP BY from_page

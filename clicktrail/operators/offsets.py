@@ -119,3 +119,21 @@ def commit_log_audit(commits: DataFrame, messages: DataFrame, bucket: int = OFFS
             F.coalesce("messages", F.lit(0)).cast("bigint").alias("messages"),
         )
     )
+
+
+def resume_after_stop_sql(query_name: str = "page_totals") -> str:
+    """Reference query in DuckDB SQL over views ``stream_commits`` and ``click_messages``."""
+    name = query_name.replace("'", "''")
+    return f"""
+WITH r AS (SELECT *, row_number() OVER (PARTITION BY topic, partition
+                                        ORDER BY batch_time DESC, batch_id DESC, committed ASC) AS rn
+           FROM stream_commits WHERE query_name = '{name}'),
+res AS (SELECT topic, partition, CASE WHEN committed THEN end_offset ELSE start_offset END AS resume
+        FROM r WHERE rn = 1)
+SELECT m.partition, m.offset, m.timestamp AS broker_timestamp
+FROM click_messages m LEFT JOIN res ON m.topic = res.topic AND m.partition = res.partition
+WHERE res.resume IS NULL OR m.offset >= res.resume
+"""
+
+
+RESUME_AFTER_STOP_SQL = resume_after_stop_sql()

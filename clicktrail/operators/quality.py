@@ -128,3 +128,12 @@ DEDUPE_LANDED_EVENTS_SQL = f"""
 SELECT {", ".join(EVENT_FIELDS)}, min(processing_time) AS processing_time, count(*)::BIGINT AS copies
 FROM click_events GROUP BY ALL
 """
+
+
+# Reference query in DuckDB SQL (session time zone UTC) over a view named ``click_messages``.
+PARTITION_THROUGHPUT_SQL = """
+SELECT partition, date_trunc('hour', timestamp) AS hour, count(*)::BIGINT AS messages,
+       sum(coalesce(octet_length(value), 0))::BIGINT AS payload_bytes,
+       min(offset) AS min_offset, max(offset) AS max_offset
+FROM click_messages GROUP BY 1, 2
+"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clicktrail.operators import offsets, quality
 from clicktrail.sources import messages
-from clicktrail.sources.tables import click_events, click_messages, stream_commits
+from clicktrail.sources.tables import click_messages, stream_commits
 
 
 def decode_full_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -25,10 +25,6 @@ def raw_envelope_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     return messages.raw_envelope(click_messages(spark, tables_dir))
 
 
-def encode_events_to_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return messages.encode_events(click_events(spark, tables_dir))
-
-
 def quarantine_bad_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.quarantine_bad_messages(click_messages(spark, tables_dir))
 

@@ -13,7 +13,7 @@ query does not read.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -51,25 +51,31 @@ def _fix_number(parsed: Column, text: Column, name: str, dtype: T.DataType) -> C
     return parsed
 
 
-def decode_fields(text: Column, schema: T.StructType = EVENT_SCHEMA) -> list[Column]:
-    """Typed columns for every field of ``schema`` decoded from JSON text.
+def decode_columns(df: DataFrame, text: Column, schema: T.StructType = EVENT_SCHEMA,
+                   keep: list[str] | None = None, gate: Column | None = None) -> DataFrame:
+    """``keep`` columns plus every field of ``schema`` decoded from the JSON ``text``.
 
-    The caller gates the result with ``payload_decodes`` or ``text_decodes``.
+    The text is parsed once into a struct in its own projection and the fields
+    are read from that struct.  (Reading fields straight off ``from_json`` lets
+    the optimizer split it into one pruned parse per field.)  Rows where
+    ``gate`` is false get all fields null.
     """
+    keep = list(keep or [])
     parsed = F.from_json(text, schema)
-    cols = []
-    for f in schema.fields:
-        value = _fix_number(parsed[f.name], text, f.name, f.dataType)
-        cols.append(value.alias(f.name))
-    return cols
+    if gate is not None:
+        parsed = F.when(gate, parsed)
+    staged = df.select(*keep, parsed.alias("_event"), text.alias("_text"))
+    fields = [
+        _fix_number(F.col(f"_event.{f.name}"), F.col("_text"), f.name, f.dataType).alias(f.name)
+        for f in schema.fields
+    ]
+    return staged.select(*keep, *fields)
 
 
-def decode_payload(raw: Column | str, schema: T.StructType = EVENT_SCHEMA) -> list[Column]:
-    """Typed event columns decoded from payload bytes; all null when it does not decode."""
-    c = _col(raw)
-    ok = payload_decodes(c)
-    text = payload_text(c)
-    return [F.when(ok, col).alias(f.name) for col, f in zip(decode_fields(text, schema), schema.fields)]
+def decode_payload_columns(df: DataFrame, raw: str = "value", schema: T.StructType = EVENT_SCHEMA,
+                           keep: list[str] | None = None) -> DataFrame:
+    """``keep`` columns plus the fields decoded from payload bytes; all null when the payload does not decode."""
+    return decode_columns(df, payload_text(raw), schema, keep, gate=payload_decodes(raw))
 
 
 # JSON kinds each declared member accepts, as named by ``schema_of_variant``.
@@ -83,22 +89,53 @@ def _kind_ok(name: str, kind: Column) -> Column:
     return (kind == F.lit("BIGINT")) | (kind == F.lit("DOUBLE")) | kind.startswith("DECIMAL")
 
 
-def wrong_kind_members(text: Column, schema: T.StructType = EVENT_SCHEMA) -> Column:
-    """True when some declared member holds a non-null value of the wrong JSON kind.
+def _may_have_wrong_kind(text: Column, schema: T.StructType) -> Column:
+    """Cheap screen: false only when no declared member can hold a wrong kind.
 
-    Members are read as variants, whose kind tells strings from numbers.  For
-    ``duration_seconds`` an integral number must also fit the int column.
+    It flags a text member followed by anything but a string or null, a
+    boolean member followed by anything but true/false/null, a number member
+    followed by a string, or an integer member followed by a fraction,
+    exponent or long digit run.  (Member names spelled with escape sequences
+    are not recognised.)  Quantifiers are possessive so that a lookahead cannot be
+    satisfied by backing off a space.  Flagged rows get the exact check.
+    """
+    texts = [f.name for f in schema.fields if f.name in TEXT_FIELDS]
+    parts = []
+    if texts:
+        parts.append('"(' + "|".join(texts) + r')"\s*+:\s*+(?!null\b)[^"\s]')
+    names = {f.name for f in schema.fields}
+    if "is_bounce" in names:
+        parts.append(r'"is_bounce"\s*+:\s*+(?!(true|false|null)\b)')
+    if "conversion_value" in names:
+        parts.append(r'"conversion_value"\s*+:\s*+(?!null\b)[^-0-9\s]')
+    if "duration_seconds" in names:
+        parts.append(r'"duration_seconds"\s*+:\s*+(?!null\b)(?!-?\d{1,9}\s*+[,}])')
+    return text.rlike("|".join(parts))
+
+
+def with_wrong_kind(df: DataFrame, text: Column, name: str = "wrong_kind",
+                    schema: T.StructType = EVENT_SCHEMA) -> DataFrame:
+    """Add ``name``: true when some declared member holds a non-null value of the wrong JSON kind.
+
+    Members are read as variants, whose kind tells strings from numbers, and
+    typed, so that ``duration_seconds`` must also fit the int column.  Both
+    parses run only on rows a cheap text screen cannot clear.
     """
     variant_schema = T.StructType([T.StructField(f.name, T.VariantType()) for f in schema.fields])
-    raw = F.from_json(text, variant_schema)
-    typed = F.from_json(text, schema)
+    screened = df.withColumn("_suspect", F.coalesce(_may_have_wrong_kind(text, schema), F.lit(False)))
+    suspect = F.col("_suspect")
+    staged = screened.withColumns({
+        "_kinds": F.when(suspect, F.from_json(text, variant_schema)),
+        "_typed": F.when(suspect, F.from_json(text, schema)),
+    })
     bad = F.lit(False)
     for f in schema.fields:
-        v = raw[f.name]
+        v = F.col(f"_kinds.{f.name}")
         kind = F.schema_of_variant(v)
         present = v.isNotNull() & (kind != F.lit("VOID"))
         wrong = present & ~F.coalesce(_kind_ok(f.name, kind), F.lit(False))
         if f.name == "duration_seconds":
-            wrong = wrong | (present & typed[f.name].isNull())
+            wrong = wrong | (present & F.col(f"_typed.{f.name}").isNull())
         bad = bad | wrong
-    return bad
+    flag = F.when(suspect, F.coalesce(bad, F.lit(False))).otherwise(F.lit(False))
+    return staged.withColumn(name, flag).drop("_suspect", "_kinds", "_typed")

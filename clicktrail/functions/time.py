@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 ISO_EVENT_TIME = (
     r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?)?(Z|[+-]\d{2}:\d{2})?$"
 )
-_DATE_ONLY = r"^\d{4}-\d{2}-\d{2}$"
-_HAS_OFFSET = r"(Z|[+-]\d{2}:\d{2})$"
+# A bare date gets midnight; a text ending in a time without offset gets "Z".
+_DATE_ONLY = r"^(\d{4}-\d{2}-\d{2})$"
+_ZONELESS_END = r"(\d{2}:\d{2}:\d{2}(\.\d{1,6})?)$"
 
 MICROS_PER_HOUR = 3_600_000_000
 MICROS_PER_DAY = 86_400_000_000
@@ -36,11 +37,14 @@ def _col(c: Column | str) -> Column:
 
 
 def event_time(text: Column | str) -> Column:
-    """Parse event-time text to a UTC ``timestamp``; invalid text gives null."""
+    """Parse event-time text to a UTC ``timestamp``; invalid text gives null.
+
+    The input appears twice in the expression (check and parse), so a costly
+    input such as a JSON field is best staged as a column first.
+    """
     t = F.trim(_col(text))
-    full = F.when(t.rlike(_DATE_ONLY), F.concat(t, F.lit("T00:00:00"))).otherwise(t)
-    zoned = F.when(full.rlike(_HAS_OFFSET), full).otherwise(F.concat(full, F.lit("Z")))
-    return F.when(t.rlike(ISO_EVENT_TIME), zoned.try_cast("timestamp"))
+    full = F.regexp_replace(F.regexp_replace(t, _DATE_ONLY, "$1T00:00:00"), _ZONELESS_END, "$1Z")
+    return F.when(t.rlike(ISO_EVENT_TIME), full.try_cast("timestamp"))
 
 
 def _micros(ts: Column | str) -> Column:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicktrail.functions.json import decode_payload, payload_decodes, payload_text, wrong_kind_members
+from clicktrail.functions.json import payload_decodes, payload_text, with_wrong_kind
 from clicktrail.functions.text import utf8_text
 from clicktrail.functions.time import event_time, utc_hour_start
 from clicktrail.schema import EVENT_FIELDS, EVENT_SCHEMA, LANDED_FIELDS
@@ -25,24 +25,32 @@ def quarantine_reason(messages: DataFrame) -> DataFrame:
     one JSON object), ``bad_type`` (a declared member of the wrong JSON kind),
     ``no_event_time`` (event time missing or invalid).
     """
-    text = payload_text("value")
-    decodes = payload_decodes("value")
-    ts = decode_payload("value", TIMESTAMP_ONLY)[0]
+    staged = messages.withColumn("_decodes", payload_decodes("value"))
+    text = F.when(F.col("_decodes"), payload_text("value"))
+    checked = with_wrong_kind(staged, text, "_wrong_kind").withColumn(
+        "_time_text", F.from_json(text, TIMESTAMP_ONLY)["timestamp"]
+    )
     reason = (
         F.when(F.col("value").isNull(), F.lit("tombstone"))
-        .when(~decodes, F.lit("undecodable"))
-        .when(wrong_kind_members(text), F.lit("bad_type"))
-        .when(event_time(ts).isNull(), F.lit("no_event_time"))
+        .when(~F.col("_decodes"), F.lit("undecodable"))
+        .when(F.col("_wrong_kind"), F.lit("bad_type"))
+        .when(event_time("_time_text").isNull(), F.lit("no_event_time"))
     )
-    return messages.withColumn("reason", reason)
+    return checked.withColumn("reason", reason).drop("_decodes", "_wrong_kind", "_time_text")
 
 
 def quarantine_bad_messages(messages: DataFrame) -> DataFrame:
-    """Records an ingest job must set aside, each with one reason and its payload text."""
-    return (
-        quarantine_reason(messages)
-        .where(F.col("reason").isNotNull())
-        .select("partition", "offset", "reason", utf8_text("value").alias("value"))
+    """Records an ingest job must set aside, each with one reason and its payload text.
+
+    Failing rows are kept by exploding a one-or-zero element array rather than
+    by a filter: a filter on ``reason`` would be pushed below the checks and
+    re-evaluate every JSON parse inside it.
+    """
+    return quarantine_reason(messages).select(
+        "partition",
+        "offset",
+        F.explode(F.array_compact(F.array("reason"))).alias("reason"),
+        utf8_text("value").alias("value"),
     )
 
 
@@ -104,13 +112,17 @@ LATENESS_BUCKETS = [
 
 def event_lateness_profile(messages: DataFrame) -> DataFrame:
     """Records per bucket of broker time minus event time."""
-    ts = event_time(decode_payload("value", TIMESTAMP_ONLY)[0])
+    text = F.when(payload_decodes("value"), payload_text("value"))
+    timed = messages.select("timestamp", F.from_json(text, TIMESTAMP_ONLY)["timestamp"].alias("_time_text")).select(
+        "timestamp", event_time("_time_text").alias("_event_time")
+    )
+    ts = F.col("_event_time")
     late = F.unix_micros(F.col("timestamp")) - F.unix_micros(ts)
     bucket = F.when(ts.isNull(), F.lit("no_event_time")).when(late < 0, F.lit("early"))
     for name, seconds in LATENESS_BUCKETS:
         bucket = bucket.when(late < seconds * 1_000_000, F.lit(name))
     bucket = bucket.otherwise(F.lit(">=1d"))
-    return messages.groupBy(bucket.alias("bucket")).agg(F.count(F.lit(1)).alias("messages"))
+    return timed.groupBy(bucket.alias("bucket")).agg(F.count(F.lit(1)).alias("messages"))
 
 
 def partition_throughput(messages: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clicktrail.functions.json import decode_payload, payload_decodes
+from clicktrail.functions.json import decode_columns, decode_payload_columns, payload_decodes, payload_text
 from clicktrail.functions.text import utf8_text
 from clicktrail.functions.time import event_time
 from clicktrail.schema import COMPACT_SCHEMA, EVENT_FIELDS, EVENT_SCHEMA
@@ -19,7 +19,7 @@ from clicktrail.schema import COMPACT_SCHEMA, EVENT_FIELDS, EVENT_SCHEMA
 
 def decode_messages(messages: DataFrame, schema: T.StructType = EVENT_SCHEMA) -> DataFrame:
     """One row per record: partition, offset and the decoded fields (all null when undecodable)."""
-    return messages.select("partition", "offset", *decode_payload("value", schema))
+    return decode_payload_columns(messages, "value", schema, keep=["partition", "offset"])
 
 
 def decode_compact(messages: DataFrame) -> DataFrame:
@@ -29,18 +29,14 @@ def decode_compact(messages: DataFrame) -> DataFrame:
 
 def decoded_events(messages: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """Only records whose payload decodes, with the 13 fields and ``extra`` envelope columns."""
-    keep = list(extra or [])
-    return messages.where(payload_decodes("value")).select(*keep, *decode_payload("value", EVENT_SCHEMA))
+    decodable = messages.where(payload_decodes("value"))
+    return decode_columns(decodable, payload_text("value"), EVENT_SCHEMA, keep=list(extra or []))
 
 
 def topic_replay(messages: DataFrame) -> DataFrame:
     """Every record with its broker timestamp and decoded fields."""
-    return messages.select(
-        "partition",
-        "offset",
-        F.col("timestamp").alias("broker_timestamp"),
-        *decode_payload("value", EVENT_SCHEMA),
-    )
+    renamed = messages.withColumnRenamed("timestamp", "broker_timestamp")
+    return decode_payload_columns(renamed, "value", EVENT_SCHEMA, keep=["partition", "offset", "broker_timestamp"])
 
 
 def raw_envelope(messages: DataFrame) -> DataFrame:

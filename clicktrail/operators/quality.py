@@ -146,6 +146,6 @@ FROM click_events GROUP BY ALL
 PARTITION_THROUGHPUT_SQL = """
 SELECT partition, date_trunc('hour', timestamp) AS hour, count(*)::BIGINT AS messages,
        sum(coalesce(octet_length(value), 0))::BIGINT AS payload_bytes,
-       min(offset) AS min_offset, max(offset) AS max_offset
+       min("offset") AS min_offset, max("offset") AS max_offset
 FROM click_messages GROUP BY 1, 2
 """

@@ -21,10 +21,6 @@ from pyspark.sql import functions as F
 ISO_EVENT_TIME = (
     r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?)?(Z|[+-]\d{2}:\d{2})?$"
 )
-# A bare date gets midnight; a text ending in a time without offset gets "Z".
-_DATE_ONLY = r"^(\d{4}-\d{2}-\d{2})$"
-_ZONELESS_END = r"(\d{2}:\d{2}:\d{2}(\.\d{1,6})?)$"
-
 MICROS_PER_HOUR = 3_600_000_000
 MICROS_PER_DAY = 86_400_000_000
 MICROS_PER_WEEK = 7 * MICROS_PER_DAY
@@ -39,11 +35,18 @@ def _col(c: Column | str) -> Column:
 def event_time(text: Column | str) -> Column:
     """Parse event-time text to a UTC ``timestamp``; invalid text gives null.
 
-    The input appears twice in the expression (check and parse), so a costly
-    input such as a JSON field is best staged as a column first.
+    One regular expression validates the shape; a bare date then gets
+    midnight and a text ending in a digit (no offset) gets ``Z`` before the
+    cast, so no session time zone is involved.  The input appears twice in
+    the expression, so a costly input such as a JSON field is best staged as
+    a column first.
     """
     t = F.trim(_col(text))
-    full = F.regexp_replace(F.regexp_replace(t, _DATE_ONLY, "$1T00:00:00"), _ZONELESS_END, "$1Z")
+    full = (
+        F.when(F.length(t) == 10, F.concat(t, F.lit("T00:00:00Z")))
+        .when(F.right(t, F.lit(1)).between("0", "9"), F.concat(t, F.lit("Z")))
+        .otherwise(t)
+    )
     return F.when(t.rlike(ISO_EVENT_TIME), full.try_cast("timestamp"))
 
 

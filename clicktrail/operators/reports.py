@@ -42,6 +42,24 @@ def report_bundle(events: DataFrame, persist: bool = True) -> dict[str, DataFram
     }
 
 
+# Rows shown per report: the ten leading entry and exit pages, all 24 hours, 20 rows otherwise.
+DISPLAY_ROWS = {"entry_pages": 10, "exit_pages": 10, "hourly_traffic": 24}
+
+
+def show_bundle(bundle: dict[str, DataFrame], rows: int = 20) -> None:
+    """Print the leading rows of every report (entry and exit pages ranked by sessions)."""
+    for name, df in bundle.items():
+        print(f"== {name}")
+        if name in ("entry_pages", "exit_pages"):
+            df = df.orderBy(F.desc("count"), F.asc_nulls_first(df.columns[0]))
+        df.show(DISPLAY_ROWS.get(name, rows), truncate=False)
+
+
+def release(bundle_input: DataFrame) -> None:
+    """Drop the persisted input of a bundle."""
+    bundle_input.unpersist()
+
+
 def write_bundle(bundle: dict[str, DataFrame], root: str) -> dict[str, str]:
     """Write every report of a bundle as a Parquet table under ``root``."""
     paths = {}

@@ -57,6 +57,20 @@ def publish(messages: DataFrame, servers: str = DEFAULT_SERVERS, topic: str = DE
     ).save()
 
 
+def publish_stream(messages: DataFrame, checkpoint: str, servers: str = DEFAULT_SERVERS,
+                   topic: str = DEFAULT_TOPIC, trigger: dict | None = None):
+    """Continuously write ``key``/``value`` rows of a stream to the topic."""
+    writer = (
+        messages.select("key", "value").writeStream.format("kafka")
+        .option("kafka.bootstrap.servers", servers)
+        .option("topic", topic)
+        .option("checkpointLocation", checkpoint)
+    )
+    if trigger:
+        writer = writer.trigger(**trigger)
+    return writer.start()
+
+
 def record_folder_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream Parquet files of broker records (Kafka source shape) as they appear in ``folder``."""
@@ -99,6 +113,7 @@ __all__ = [
     "kafka_stream",
     "kafka_replay",
     "publish",
+    "publish_stream",
     "record_folder_stream",
     "history_file_stream",
 ]

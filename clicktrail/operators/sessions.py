@@ -178,35 +178,37 @@ DEFAULT_FUNNEL = ["/", "/basket", "/checkout", "/checkout/confirm"]
 def conversion_funnel(events: DataFrame, steps: Sequence[str] = DEFAULT_FUNNEL) -> DataFrame:
     """Sessions reaching each step of an ordered page sequence (other pages allowed between).
 
-    Only rows on funnel pages are kept; each session's funnel rows are put in
-    session order and folded with a greedy subsequence match, which finds the
-    deepest step reached.  The fold is a native higher-order function.
+    A session reaches step k when its rows, in session order, hold the step
+    pages 1..k in order.  Matching the earliest possible row at each step is
+    optimal, so step k's position per session is the smallest order key among
+    the session's step-k rows that lie after its step k-1 position: one
+    join and one ``min`` aggregate per step, over the funnel-page rows only.
+    No session is ever gathered as a list; a huge session is reduced by
+    partial aggregation like any other key.  Rows tied on both time and page
+    count as one position.
     """
     steps = list(steps)
-    n = len(steps)
-    step_array = F.array(*[F.lit(s) for s in steps])
-    df = _timed(events, SESSION, PAGE).where(
+    rows = _timed(events, SESSION, PAGE).where(
         F.col(SESSION).isNotNull() & F.col(PAGE).isin(*set(steps))
+    ).select(SESSION, PAGE, order_key().alias("key"))
+    reached = rows.where(F.col(PAGE) == steps[0]).groupBy(SESSION).agg(F.min("key").alias("pos"))
+    counts = [reached.agg(F.count(F.lit(1)).alias("sessions")).select(F.lit(1).alias("step"), "sessions")]
+    for i, page in enumerate(steps[1:], start=2):
+        candidates = rows.where(F.col(PAGE) == page)
+        reached = (
+            candidates.join(reached, SESSION)
+            .where(F.col("key") > F.col("pos"))
+            .groupBy(SESSION)
+            .agg(F.min("key").alias("pos"))
+        )
+        counts.append(reached.agg(F.count(F.lit(1)).alias("sessions")).select(F.lit(i).alias("step"), "sessions"))
+    pages = F.array(*[F.lit(p) for p in steps])
+    out = counts[0]
+    for c in counts[1:]:
+        out = out.unionByName(c)
+    return out.select(
+        F.col("step").cast("int"), F.element_at(pages, F.col("step")).alias("page_url"), F.col("sessions").cast("bigint")
     )
-    per_session = df.groupBy(SESSION).agg(F.array_sort(F.collect_list(order_key())).alias("rows"))
-    reached = per_session.select(
-        F.aggregate(
-            "rows",
-            F.lit(0),
-            lambda acc, r: F.when(
-                (acc < n) & (r["p"] == F.element_at(step_array, acc + 1)), acc + 1
-            ).otherwise(acc),
-        ).alias("depth")
-    )
-    counts = reached.agg(
-        *[F.count_if(F.col("depth") >= i).alias(f"s{i}") for i in range(1, n + 1)]
-    )
-    stack = ", ".join(f"{i}, '{steps[i - 1].replace(chr(39), chr(39) * 2)}', s{i}" for i in range(1, n + 1))
-    return counts.selectExpr(f"stack({n}, {stack}) as (step, page_url, sessions)").select(
-        F.col("step").cast("int"), "page_url", F.col("sessions").cast("bigint")
-    )
-
-
 
 
 def gap_sessions(

@@ -277,7 +277,8 @@ _TIMED = f"(SELECT *, {event_time_sql()} AS t FROM click_events)"
 _ORDER = "ORDER BY t ASC NULLS FIRST, page_url ASC NULLS FIRST"
 
 SESSION_JOURNEYS_SQL = f"""
-SELECT session_id, list(page_url {_ORDER}) FILTER (WHERE page_url IS NOT NULL) AS page_sequence,
+SELECT session_id, coalesce(list(page_url {_ORDER}) FILTER (WHERE page_url IS NOT NULL), []::VARCHAR[])
+         AS page_sequence,
        count(*)::BIGINT AS page_count, sum(duration_seconds)::BIGINT AS total_duration
 FROM {_TIMED} GROUP BY session_id HAVING count(*) > 1
 """
@@ -304,7 +305,7 @@ FROM ({EXIT_PAGES_SQL}) ORDER BY rank LIMIT 10
 
 TOP_PAGE_SEQUENCES_SQL = f"""
 SELECT row_number() OVER (ORDER BY sessions DESC, page_sequence ASC)::INT AS rank, page_sequence, sessions
-FROM (SELECT coalesce(page_sequence, []::VARCHAR[]) AS page_sequence, count(*)::BIGINT AS sessions
+FROM (SELECT page_sequence, count(*)::BIGINT AS sessions
       FROM ({SESSION_JOURNEYS_SQL}) GROUP BY 1)
 ORDER BY rank LIMIT 20
 """

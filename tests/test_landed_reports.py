@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+
+import duckdb
 import pytest
 
 from clicktrail.operators import conversion, events, quality, sessions, traffic, users
@@ -44,6 +47,22 @@ CASES = [
 ]
 
 
+@pytest.fixture(scope="module")
+def odd(sf_dir):
+    folder = os.path.join(os.path.dirname(sf_dir), "odd")
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    con.execute(f"CREATE VIEW click_events AS SELECT * FROM read_parquet('{folder}/click_events.parquet')")
+    yield folder, con
+    con.close()
+
+
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_reference(spark, sf_dir, duck, job, sql):
     assert_same_rows(job(spark, sf_dir), duck, sql)
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_matches_reference_on_odd_rows(spark, odd, job, sql):
+    folder, con = odd
+    assert_same_rows(job(spark, folder), con, sql)

@@ -37,17 +37,24 @@ def event_time(text: Column | str) -> Column:
 
     One regular expression validates the shape; a bare date then gets
     midnight and a text ending in a digit (no offset) gets ``Z`` before the
-    cast, so no session time zone is involved.  The input appears twice in
-    the expression, so a costly input such as a JSON field is best staged as
-    a column first.
+    cast, so no session time zone is involved.
+
+    The input is bound once as a lambda variable: the checks read the
+    variable, so wherever the optimizer inlines this expression (for example
+    into a filter pushed below a JSON decode) the input is evaluated once,
+    not once per check.
     """
-    t = F.trim(_col(text))
-    full = (
-        F.when(F.length(t) == 10, F.concat(t, F.lit("T00:00:00Z")))
-        .when(F.right(t, F.lit(1)).between("0", "9"), F.concat(t, F.lit("Z")))
-        .otherwise(t)
-    )
-    return F.when(t.rlike(ISO_EVENT_TIME), full.try_cast("timestamp"))
+
+    def parse(raw: Column) -> Column:
+        t = F.trim(raw)
+        full = (
+            F.when(F.length(t) == 10, F.concat(t, F.lit("T00:00:00Z")))
+            .when(F.right(t, F.lit(1)).between("0", "9"), F.concat(t, F.lit("Z")))
+            .otherwise(t)
+        )
+        return F.when(t.rlike(ISO_EVENT_TIME), full.try_cast("timestamp"))
+
+    return F.element_at(F.transform(F.array(_col(text)), parse), 1)
 
 
 def _micros(ts: Column | str) -> Column:

@@ -55,14 +55,37 @@ def quarantine_bad_messages(messages: DataFrame) -> DataFrame:
 
 
 def dedupe_repeated_messages(messages: DataFrame) -> DataFrame:
-    """One row per set of records with equal key and value bytes: the earliest copy and the count."""
+    """One row per set of records with equal key and value bytes: the earliest copy and the count.
+
+    Payloads are not shuffled whole.  A first pass groups records by a 64-bit
+    hash of key and value plus both lengths (about 30 bytes per record); a
+    record alone in its hash group has no copy.  Only the records sharing a
+    hash group (retries, and the rare hash collision) go through a second,
+    exact grouping on the bytes themselves.
+    """
     first = F.min(F.struct("offset", "partition"))
-    return (
-        messages.where(F.col("value").isNotNull())
+    records = messages.where(F.col("value").isNotNull()).select(
+        "partition",
+        "offset",
+        "key",
+        "value",
+        F.xxhash64("key", "value").alias("h"),
+        F.octet_length("value").alias("value_len"),
+        F.coalesce(F.octet_length("key"), F.lit(-1)).alias("key_len"),
+    )
+    signature = ["h", "value_len", "key_len"]
+    by_signature = records.groupBy(*signature).agg(F.count(F.lit(1)).alias("n"), first.alias("first"))
+    alone = by_signature.where(F.col("n") == 1).select(
+        F.col("first.partition").alias("partition"), F.col("first.offset").alias("offset"), F.col("n").alias("copies")
+    )
+    shared = by_signature.where(F.col("n") > 1).select(*signature)
+    exact = (
+        records.join(shared, signature, "left_semi")
         .groupBy("key", "value")
         .agg(first.alias("first"), F.count(F.lit(1)).alias("copies"))
         .select(F.col("first.partition").alias("partition"), F.col("first.offset").alias("offset"), "copies")
     )
+    return alone.unionByName(exact)
 
 
 def dedupe_landed_events(events: DataFrame) -> DataFrame:

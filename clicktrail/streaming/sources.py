@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktrail.schema import ENVELOPE_SCHEMA, HISTORY_LINE_SCHEMA
+from clicktrail.schema import ENVELOPE_SCHEMA
 
 DEFAULT_SERVERS = "localhost:9092"
 DEFAULT_TOPIC = "clickstream"
@@ -107,8 +107,7 @@ def history_file_stream(spark: SparkSession, folder: str, max_files_per_trigger:
 
 
 __all__ = [
-    "ENVELOPE_SCHEMA",
-    "HISTORY_LINE_SCHEMA",
+    "relative_path",
     "kafka_options",
     "kafka_stream",
     "kafka_replay",

@@ -36,66 +36,67 @@ def page_rank(
     transitions: DataFrame,
     damping: float = 0.85,
     tolerance: float = 1e-12,
-    max_iterations: int = 1000,
+    max_iterations: int = 2000,
+    steps_per_check: int = 10,
 ) -> DataFrame:
     """PageRank over weighted page-to-page moves.
 
-    rank(p) = (1-d)/V + d * (sum over a->p of rank(a) w(a,p)/out(a) + dangling/V),
-    started at 1/V and iterated until no rank moves by more than ``tolerance``.
-    Each step is a join of the edge list with the current ranks and a sum per
-    target page.  Two scalars per step reach the driver: the largest change
-    and the rank mass of pages without out-edges.  A step reads the previous
-    ranks twice, so every step's ranks are written with ``checkpoint()`` to the
-    shared checkpoint folder; that keeps the plan from growing with the
-    iteration count and lets a lost executor recompute only one step.
+    The ranks solve rank(p) = (1-d)/V + d * (sum over a->p of rank(a) w(a,p)/out(a)
+    + dangling/V), the rank mass of pages without out-edges spread evenly.
+    With that uniform spreading, the ranks equal the solution of
+    x = (1-d)/V + d * M x (no dangling term) divided by its sum (Langville and
+    Meyer, "Deeper Inside PageRank").  That iteration needs no global sum per
+    step and reads the previous vector only once: each step is one join of the
+    edge list with x and one sum per target page, so ``steps_per_check`` steps
+    run as one plan.  Then the vector is checkpointed to the shared checkpoint
+    folder, and one scalar (the largest change of the last step, scaled to
+    the normalized ranks) comes back to the driver.  The iteration stops once
+    no rank moves by more than ``tolerance``; the final division by the sum is
+    one more scalar.
     """
     spark = transitions.sparkSession
     ensure_checkpoint_dir(spark)
-    edges = transitions.select(
+    weighted = transitions.select(
         F.col("from_page").alias("src"), F.col("to_page").alias("dst"), F.col("transitions").cast("double").alias("w")
     )
-    out_w = edges.groupBy("src").agg(F.sum("w").alias("out"))
-    edges = edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out")).alias("share"))
-    edges = edges.checkpoint()
+    out_w = weighted.groupBy("src").agg(F.sum("w").alias("out"))
+    edges = weighted.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out")).alias("share")).checkpoint()
     nodes = (
-        transitions.select(F.col("from_page").alias("page"))
-        .union(transitions.select(F.col("to_page").alias("page")))
+        weighted.select(F.col("src").alias("page"))
+        .union(weighted.select(F.col("dst").alias("page")))
         .distinct()
-        .join(out_w.select(F.col("src").alias("page"), F.lit(True).alias("has_out")), "page", "left")
-        .select("page", F.coalesce("has_out", F.lit(False)).alias("has_out"))
         .checkpoint()
     )
     v = nodes.count()
     if v == 0:
         return spark.createDataFrame([], "page_url string, rank double")
-    ranks = nodes.select("page", "has_out", F.lit(1.0 / v).alias("rank")).checkpoint()
-    dangling = ranks.where(~F.col("has_out")).agg(F.sum("rank")).first()[0] or 0.0
-    for _ in range(max_iterations):
+    base = (1.0 - damping) / v
+
+    def step(x: DataFrame, keep_old: bool = False) -> DataFrame:
         inflow = (
-            edges.join(ranks.select(F.col("page").alias("src"), "rank"), "src")
-            .groupBy("dst")
-            .agg(F.sum(F.col("rank") * F.col("share")).alias("inflow"))
+            edges.join(x.select(F.col("page").alias("src"), "x"), "src")
+            .groupBy(F.col("dst").alias("page"))
+            .agg(F.sum(F.col("x") * F.col("share")).alias("inflow"))
         )
-        base = (1.0 - damping) / v + damping * dangling / v
-        new = (
-            ranks.join(inflow, ranks["page"] == inflow["dst"], "left")
-            .select(
-                "page",
-                "has_out",
-                (F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("rank"),
-                F.col("rank").alias("old"),
-            )
+        new = nodes.join(inflow, "page", "left").select(
+            "page", (F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("x")
         )
-        new = new.checkpoint()
-        stats = new.agg(
-            F.max(F.abs(F.col("rank") - F.col("old"))).alias("delta"),
-            F.sum(F.when(~F.col("has_out"), F.col("rank"))).alias("dangling"),
-        ).first()
-        ranks = new.select("page", "has_out", "rank")
-        dangling = stats["dangling"] or 0.0
-        if stats["delta"] <= tolerance:
+        if keep_old:
+            new = new.join(x.select("page", F.col("x").alias("old")), "page")
+        return new
+
+    x = nodes.select("page", F.lit(1.0 / v).alias("x")).checkpoint()
+    done = 0
+    while done < max_iterations:
+        for _ in range(steps_per_check - 1):
+            x = step(x)
+        x = step(x, keep_old=True).checkpoint()
+        done += steps_per_check
+        stats = x.agg(F.max(F.abs(F.col("x") - F.col("old"))).alias("delta"), F.sum("x").alias("mass")).first()
+        x = x.select("page", "x")
+        if stats["delta"] / stats["mass"] <= tolerance:
             break
-    return ranks.select(F.col("page").alias("page_url"), "rank")
+    return x.select(F.col("page").alias("page_url"), (F.col("x") / F.lit(stats["mass"])).alias("rank"))
 
 
 # Reference query in DuckDB SQL (session time zone UTC) over a view named ``click_events``.

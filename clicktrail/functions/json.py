@@ -78,15 +78,15 @@ def decode_payload_columns(df: DataFrame, raw: str = "value", schema: T.StructTy
     return decode_columns(df, payload_text(raw), schema, keep, gate=payload_decodes(raw))
 
 
-# JSON kinds each declared member accepts, as named by ``schema_of_variant``.
-def _kind_ok(name: str, kind: Column) -> Column:
+# JSON kinds each declared member accepts, told by the first character of the
+# member's compact JSON text: a quote for strings, t/f for booleans, a digit or
+# minus sign for numbers.
+def _kind_ok(name: str, first: Column) -> Column:
     if name in TEXT_FIELDS:
-        return kind == F.lit("STRING")
-    if name == "duration_seconds":
-        return kind == F.lit("BIGINT")
+        return first == F.lit('"')
     if name == "is_bounce":
-        return kind == F.lit("BOOLEAN")
-    return (kind == F.lit("BIGINT")) | (kind == F.lit("DOUBLE")) | kind.startswith("DECIMAL")
+        return first.isin("t", "f")
+    return first.rlike("[-0-9]")
 
 
 def _may_have_wrong_kind(text: Column, schema: T.StructType) -> Column:
@@ -117,9 +117,10 @@ def with_wrong_kind(df: DataFrame, text: Column, name: str = "wrong_kind",
                     schema: T.StructType = EVENT_SCHEMA) -> DataFrame:
     """Add ``name``: true when some declared member holds a non-null value of the wrong JSON kind.
 
-    Members are read as variants, whose kind tells strings from numbers, and
-    typed, so that ``duration_seconds`` must also fit the int column.  Both
-    parses run only on rows a cheap text screen cannot clear.
+    Members are read as variants, whose compact JSON text tells strings from
+    numbers, and typed: ``duration_seconds`` is right exactly when the typed
+    parse (an integer that fits an int) keeps it.  Both parses run only on rows
+    a cheap text screen cannot clear.
     """
     variant_schema = T.StructType([T.StructField(f.name, T.VariantType()) for f in schema.fields])
     screened = df.withColumn("_suspect", F.coalesce(_may_have_wrong_kind(text, schema), F.lit(False)))
@@ -131,11 +132,11 @@ def with_wrong_kind(df: DataFrame, text: Column, name: str = "wrong_kind",
     bad = F.lit(False)
     for f in schema.fields:
         v = F.col(f"_kinds.{f.name}")
-        kind = F.schema_of_variant(v)
-        present = v.isNotNull() & (kind != F.lit("VOID"))
-        wrong = present & ~F.coalesce(_kind_ok(f.name, kind), F.lit(False))
+        present = v.isNotNull() & ~F.is_variant_null(v)
+        first = F.substring(F.to_json(v), 1, 1)
+        wrong = present & ~F.coalesce(_kind_ok(f.name, first), F.lit(False))
         if f.name == "duration_seconds":
-            wrong = wrong | (present & F.col(f"_typed.{f.name}").isNull())
+            wrong = present & F.col(f"_typed.{f.name}").isNull()
         bad = bad | wrong
     flag = F.when(suspect, F.coalesce(bad, F.lit(False))).otherwise(F.lit(False))
     return staged.withColumn(name, flag).drop("_suspect", "_kinds", "_typed")

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clicktrail.functions.text import relative_path
 from clicktrail.schema import ENVELOPE_SCHEMA
 
 DEFAULT_SERVERS = "localhost:9092"
@@ -80,13 +81,6 @@ def record_folder_stream(spark: SparkSession, folder: str, file_glob: str = "*.p
     return reader.parquet(folder)
 
 
-def relative_path(uri, folder: str):
-    """A file's path below ``folder`` (scheme and folder prefix removed)."""
-    bare = folder.split(":", 1)[1] if ":" in folder.split("/", 1)[0] else folder
-    bare = "/" + bare.lstrip("/").rstrip("/")
-    return F.regexp_extract(uri, r"\Q" + bare + r"\E/(.*)$", 1)
-
-
 def history_file_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """New JSON Lines files under ``folder``, one row per whole file, oldest modification first.
 
@@ -97,8 +91,6 @@ def history_file_stream(spark: SparkSession, folder: str, max_files_per_trigger:
     reader = spark.readStream.option("recursiveFileLookup", True).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    from pyspark.sql import functions as F
-
     return reader.text(folder, wholetext=True).select(
         relative_path(F.col("_metadata.file_path"), folder).alias("file_path"),
         F.col("_metadata.file_modification_time").alias("file_modified"),
@@ -107,7 +99,6 @@ def history_file_stream(spark: SparkSession, folder: str, max_files_per_trigger:
 
 
 __all__ = [
-    "relative_path",
     "kafka_options",
     "kafka_stream",
     "kafka_replay",

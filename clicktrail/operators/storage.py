@@ -15,12 +15,15 @@ from clicktrail.schema import EVENT_FIELDS, LANDED_FIELDS
 def write_by_event_date(events: DataFrame, path: str) -> None:
     """Write landed events partitioned by the UTC date of their event time, replacing earlier output.
 
-    Rows are clustered by date before writing, so each task writes few files;
-    rows without a valid event time go to the null-date partition.
+    Rows are clustered by date before writing, so each task writes files of
+    few dates.  The clustering is a ``rebalance``: adaptive execution splits a
+    date that holds many rows into several tasks of the advisory partition
+    size, so a busy day is never written by one task.  Rows without a valid
+    event time go to the null-date partition.
     """
     dated = events.select(*LANDED_FIELDS, utc_date(event_time("timestamp")).alias("event_date"))
     (
-        dated.repartition("event_date")
+        dated.hint("rebalance", "event_date")
         .write.mode("overwrite")
         .partitionBy("event_date")
         .parquet(path)

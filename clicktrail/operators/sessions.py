@@ -155,18 +155,46 @@ def session_collision_report(events: DataFrame) -> DataFrame:
     )
 
 
-def page_transitions(events: DataFrame) -> DataFrame:
+def page_transitions(events: DataFrame, chunk_minutes: int | None = 1) -> DataFrame:
     """Page-to-page moves between neighbours in session order (null pages removed).
 
-    Moves are first counted per (session, from, to), then summed per pair, so
-    both shuffles carry partially aggregated rows.
+    A session can be huge (a bot reusing one id), so its rows are not ordered
+    as one group: each session's timeline is cut into ``chunk_minutes``
+    chunks (rows without a time form one chunk that sorts first), neighbours
+    are found within (session, chunk), and a small per-chunk summary gives a
+    chunk's first row the last page of the session's previous chunk.  With
+    ``chunk_minutes=None`` each session is ordered whole, which is cheaper
+    when sessions are known to be short.
+
+    Moves are first counted per (session, from, to), then summed per pair,
+    so both shuffles carry partially aggregated rows.
     """
     df = _timed(events, SESSION, PAGE).where(F.col(SESSION).isNotNull() & F.col(PAGE).isNotNull())
-    w = Window.partitionBy(SESSION).orderBy(F.asc_nulls_first("event_timestamp"), F.asc(PAGE))
-    moves = df.select(SESSION, F.lag(PAGE).over(w).alias("from_page"), F.col(PAGE).alias("to_page")).where(
-        F.col("from_page").isNotNull()
+    order = [F.asc_nulls_first("event_timestamp"), F.asc(PAGE)]
+    if chunk_minutes is None:
+        w = Window.partitionBy(SESSION).orderBy(*order)
+        moves = df.select(SESSION, F.lag(PAGE).over(w).alias("from_page"), F.col(PAGE).alias("to_page"))
+    else:
+        chunk = chunk_minutes * 60 * 1_000_000
+        df = df.withColumn("chunk", F.floor(F.unix_micros("event_timestamp") / chunk))
+        in_chunk = Window.partitionBy(SESSION, "chunk").orderBy(*order)
+        rows = df.withColumn("prev_page", F.lag(PAGE).over(in_chunk))
+        last = df.groupBy(SESSION, "chunk").agg(F.max_by(PAGE, order_key()).alias("last_page"))
+        per_session = Window.partitionBy(SESSION).orderBy(F.asc_nulls_first("chunk"))
+        carried = last.select(SESSION, "chunk", F.lag("last_page").over(per_session).alias("carried_page"))
+        joined = rows.join(
+            carried, (rows[SESSION] == carried[SESSION]) & rows["chunk"].eqNullSafe(carried["chunk"])
+        )
+        moves = joined.select(
+            rows[SESSION].alias(SESSION),
+            F.coalesce("prev_page", "carried_page").alias("from_page"),
+            F.col(PAGE).alias("to_page"),
+        )
+    per_session = (
+        moves.where(F.col("from_page").isNotNull())
+        .groupBy(SESSION, "from_page", "to_page")
+        .agg(F.count(F.lit(1)).alias("n"))
     )
-    per_session = moves.groupBy(SESSION, "from_page", "to_page").agg(F.count(F.lit(1)).alias("n"))
     return per_session.groupBy("from_page", "to_page").agg(
         F.sum("n").alias("transitions"), F.count(F.lit(1)).alias("sessions")
     )

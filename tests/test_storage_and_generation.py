@@ -74,3 +74,20 @@ def test_history_profile(spark):
     assert len(rows) == 1000
     assert {r["referrer"] for r in rows} <= set(synthetic.HISTORY_REFERRERS)
     assert all(r["user_id"].startswith("user_") for r in rows)
+
+
+def test_topic_folder_round_trip(spark, small_dir):
+    from clicktrail.streaming import runner, windows
+    from clicktrail.streaming.sources import record_folder_stream
+
+    root = tempfile.mkdtemp(prefix="clicktrail-topic-")
+    events = click_events(spark, small_dir)
+    encoded = messages.encode_events(events).select(
+        "key", "value", F.lit("clickstream").alias("topic"), F.lit(0).alias("partition"),
+        F.monotonically_increasing_id().alias("offset"), F.current_timestamp().alias("timestamp"),
+        F.lit(0).alias("timestampType"),
+    )
+    encoded.write.parquet(f"{root}/topic")
+    decoded = windows.decode_stream(record_folder_stream(spark, f"{root}/topic"))
+    runner.finish(runner.append_to_table(decoded.select(*EVENT_FIELDS), "round_trip", f"{root}/out", f"{root}/ck"))
+    assert _multiset(spark.read.parquet(f"{root}/out")) == _multiset(events.select(*EVENT_FIELDS))

@@ -1,4 +1,4 @@
-"""Row-multiset comparison of a Spark result with a reference result."""
+"""Row-multiset comparison of a Spark result with an expected result."""
 
 from __future__ import annotations
 

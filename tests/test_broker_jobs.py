@@ -1,4 +1,4 @@
-"""Broker-record jobs checked row by row against the plain-Python rules in ``tests.reference``."""
+"""Broker-record jobs checked row by row against the plain-Python rules in ``tests.rules``."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from clicktrail.plans import broker
-from tests import reference as ref
+from tests import rules as ref
 from tests.compare import close
 
 

@@ -58,11 +58,11 @@ def odd(sf_dir):
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference(spark, sf_dir, duck, job, sql):
+def test_matches_expected_sql(spark, sf_dir, duck, job, sql):
     assert_same_rows(job(spark, sf_dir), duck, sql)
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_on_odd_rows(spark, odd, job, sql):
+def test_matches_expected_sql_on_odd_rows(spark, odd, job, sql):
     folder, con = odd
     assert_same_rows(job(spark, folder), con, sql)

@@ -56,9 +56,10 @@ def page_rank(
     """
     spark = transitions.sparkSession
     ensure_checkpoint_dir(spark)
+    # The input is computed once: every later step reads this checkpoint.
     weighted = transitions.select(
         F.col("from_page").alias("src"), F.col("to_page").alias("dst"), F.col("transitions").cast("double").alias("w")
-    )
+    ).checkpoint()
     out_w = weighted.groupBy("src").agg(F.sum("w").alias("out"))
     edges = weighted.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out")).alias("share")).checkpoint()
     nodes = (
@@ -71,32 +72,36 @@ def page_rank(
     if v == 0:
         return spark.createDataFrame([], "page_url string, rank double")
     base = (1.0 - damping) / v
+    # After the first step a page without in-edges keeps x = base, so the
+    # vector only holds pages with in-edges and a missing source counts as base.
+    sources_without_in_edges = nodes.join(edges.select(F.col("dst").alias("page")).distinct(), "page", "left_anti")
+    lonely = sources_without_in_edges.count()
 
-    def step(x: DataFrame, keep_old: bool = False) -> DataFrame:
-        inflow = (
-            edges.join(x.select(F.col("page").alias("src"), "x"), "src")
-            .groupBy(F.col("dst").alias("page"))
-            .agg(F.sum(F.col("x") * F.col("share")).alias("inflow"))
-        )
-        new = nodes.join(inflow, "page", "left").select(
-            "page", (F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("x")
+    def step(x: DataFrame, fill: float, keep_old: bool = False) -> DataFrame:
+        joined = edges.join(x.select(F.col("page").alias("src"), "x"), "src", "left")
+        new = joined.groupBy(F.col("dst").alias("page")).agg(
+            (F.lit(base) + F.lit(damping) * F.sum(F.coalesce("x", F.lit(fill)) * F.col("share"))).alias("x")
         )
         if keep_old:
-            new = new.join(x.select("page", F.col("x").alias("old")), "page")
+            new = new.join(x.select("page", F.col("x").alias("old")), "page", "left").select(
+                "page", "x", F.coalesce("old", F.lit(fill)).alias("old")
+            )
         return new
 
-    x = nodes.select("page", F.lit(1.0 / v).alias("x")).checkpoint()
-    done = 0
+    x = step(nodes.select("page", F.lit(1.0 / v).alias("x")), 1.0 / v).checkpoint()
+    done = 1
     while done < max_iterations:
         for _ in range(steps_per_check - 1):
-            x = step(x)
-        x = step(x, keep_old=True).checkpoint()
+            x = step(x, base)
+        x = step(x, base, keep_old=True).checkpoint()
         done += steps_per_check
         stats = x.agg(F.max(F.abs(F.col("x") - F.col("old"))).alias("delta"), F.sum("x").alias("mass")).first()
         x = x.select("page", "x")
-        if stats["delta"] / stats["mass"] <= tolerance:
+        mass = stats["mass"] + base * lonely
+        if stats["delta"] / mass <= tolerance:
             break
-    return x.select(F.col("page").alias("page_url"), (F.col("x") / F.lit(stats["mass"])).alias("rank"))
+    ranked = x.unionByName(sources_without_in_edges.select("page", F.lit(base).alias("x")))
+    return ranked.select(F.col("page").alias("page_url"), (F.col("x") / F.lit(mass)).alias("rank"))
 
 
 # Reference query in DuckDB SQL (session time zone UTC) over a view named ``click_events``.

@@ -248,19 +248,53 @@ def gap_sessions(
 
     A user can hold a large share of all rows (probes, bots), so rows are never
     ordered per user as one group.  Each user's timeline is cut into
-    ``chunk_minutes`` chunks: rows are ordered only within (user, chunk), a small
-    per-chunk summary carries the last time and the last visit start into the
-    following chunks, and the visits are then aggregated with partial
-    aggregation.  The result does not depend on the chunk size.
+    ``chunk_minutes`` chunks.  When a chunk is no longer than the gap, two rows
+    of one chunk can never be a gap apart, so only a chunk's first row can
+    start a visit: rows are aggregated straight to (user, chunk) with partial
+    aggregation (count, dwell time, first and last time), and the visits are
+    labelled on that small chunk table alone.  Longer chunks order rows within
+    (user, chunk) and carry the last time and visit start across chunks.  The
+    result does not depend on the chunk size.
     """
-    gap = gap_minutes * 60 * 1_000_000
-    chunk = chunk_minutes * 60 * 1_000_000
-    rows = (
+    if chunk_minutes <= gap_minutes:
+        return _gap_sessions_by_chunk(events, gap_minutes, chunk_minutes)
+    return _gap_sessions_by_row(events, gap_minutes, chunk_minutes)
+
+
+def _timed_users(events: DataFrame, chunk: int) -> DataFrame:
+    return (
         _timed(events, "user_id", "duration_seconds")
         .where(F.col("user_id").isNotNull() & F.col("event_timestamp").isNotNull())
         .withColumn("us", F.unix_micros("event_timestamp"))
         .withColumn("chunk", F.floor(F.col("us") / chunk))
     )
+
+
+def _gap_sessions_by_chunk(events: DataFrame, gap_minutes: int, chunk_minutes: int) -> DataFrame:
+    gap = gap_minutes * 60 * 1_000_000
+    chunks = _timed_users(events, chunk_minutes * 60 * 1_000_000).groupBy("user_id", "chunk").agg(
+        F.min("us").alias("first_us"),
+        F.max("us").alias("last_us"),
+        F.count(F.lit(1)).alias("n"),
+        F.sum("duration_seconds").alias("duration"),
+    )
+    per_user = Window.partitionBy("user_id").orderBy("chunk")
+    prev_last = F.lag("last_us").over(per_user)
+    starts = prev_last.isNull() | (F.col("first_us") - prev_last > gap)
+    labelled = chunks.withColumn("start_us", F.when(starts, F.col("first_us"))).withColumn(
+        "session_us", F.max("start_us").over(per_user.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    )
+    return labelled.groupBy("user_id", "session_us").agg(
+        F.timestamp_micros(F.min("first_us")).alias("session_start"),
+        F.timestamp_micros(F.max("last_us")).alias("session_end"),
+        F.sum("n").alias("events"),
+        F.sum("duration").alias("total_duration"),
+    ).drop("session_us")
+
+
+def _gap_sessions_by_row(events: DataFrame, gap_minutes: int, chunk_minutes: int) -> DataFrame:
+    gap = gap_minutes * 60 * 1_000_000
+    rows = _timed_users(events, chunk_minutes * 60 * 1_000_000)
     in_chunk = Window.partitionBy("user_id", "chunk").orderBy("us")
     rows = rows.withColumn("prev_us", F.lag("us").over(in_chunk))
     summary = rows.groupBy("user_id", "chunk").agg(

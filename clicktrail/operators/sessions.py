@@ -270,26 +270,52 @@ def _timed_users(events: DataFrame, chunk: int) -> DataFrame:
     )
 
 
-def _gap_sessions_by_chunk(events: DataFrame, gap_minutes: int, chunk_minutes: int) -> DataFrame:
-    gap = gap_minutes * 60 * 1_000_000
-    chunks = _timed_users(events, chunk_minutes * 60 * 1_000_000).groupBy("user_id", "chunk").agg(
-        F.min("us").alias("first_us"),
-        F.max("us").alias("last_us"),
-        F.count(F.lit(1)).alias("n"),
-        F.sum("duration_seconds").alias("duration"),
+def activity_chunks(events: DataFrame, chunk_minutes: int = 1, duration: bool = True) -> DataFrame:
+    """Per (user, time chunk): first and last event time (micros), rows and summed dwell time.
+
+    ``events`` needs ``user_id`` and ``event_timestamp``; rows missing either are
+    left out.  Works on batch and streaming DataFrames.
+    """
+    chunk = chunk_minutes * 60 * 1_000_000
+    rows = (
+        events.where(F.col("user_id").isNotNull() & F.col("event_timestamp").isNotNull())
+        .withColumn("us", F.unix_micros("event_timestamp"))
+        .withColumn("chunk", F.floor(F.col("us") / chunk))
     )
+    measures = [F.min("us").alias("first_us"), F.max("us").alias("last_us"), F.count(F.lit(1)).alias("n")]
+    if duration:
+        measures.append(F.sum("duration_seconds").alias("duration"))
+    return rows.groupBy("user_id", "chunk").agg(*measures)
+
+
+def visits_from_chunks(chunks: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Visits from activity chunks no longer than the gap: a chunk starts a visit when the user's previous
+    chunk ended more than ``gap_minutes`` before it began.
+
+    Returns user_id, first_us, last_us, n (and duration when present) per visit.
+    """
+    gap = gap_minutes * 60 * 1_000_000
     per_user = Window.partitionBy("user_id").orderBy("chunk")
     prev_last = F.lag("last_us").over(per_user)
     starts = prev_last.isNull() | (F.col("first_us") - prev_last > gap)
     labelled = chunks.withColumn("start_us", F.when(starts, F.col("first_us"))).withColumn(
-        "session_us", F.max("start_us").over(per_user.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        "visit_us", F.max("start_us").over(per_user.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    )
+    measures = [F.min("first_us").alias("first_us"), F.max("last_us").alias("last_us"), F.sum("n").alias("n")]
+    if "duration" in chunks.columns:
+        measures.append(F.sum("duration").alias("duration"))
+    return labelled.groupBy("user_id", "visit_us").agg(*measures).drop("visit_us")
+
+
+def _gap_sessions_by_chunk(events: DataFrame, gap_minutes: int, chunk_minutes: int) -> DataFrame:
+    chunks = activity_chunks(_timed(events, "user_id", "duration_seconds"), chunk_minutes)
+    return visits_from_chunks(chunks, gap_minutes).select(
+        "user_id",
+        F.timestamp_micros("first_us").alias("session_start"),
+        F.timestamp_micros("last_us").alias("session_end"),
+        F.col("n").alias("events"),
+        F.col("duration").alias("total_duration"),
     )
-    return labelled.groupBy("user_id", "session_us").agg(
-        F.timestamp_micros(F.min("first_us")).alias("session_start"),
-        F.timestamp_micros(F.max("last_us")).alias("session_end"),
-        F.sum("n").alias("events"),
-        F.sum("duration").alias("total_duration"),
-    ).drop("session_us")
 
 
 def _gap_sessions_by_row(events: DataFrame, gap_minutes: int, chunk_minutes: int) -> DataFrame:

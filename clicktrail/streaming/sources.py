@@ -40,9 +40,19 @@ def kafka_options(
 
 
 def kafka_stream(spark: SparkSession, servers: str = DEFAULT_SERVERS, topic: str = DEFAULT_TOPIC,
-                 starting_offsets: str = "latest", max_offsets_per_trigger: int | None = None) -> DataFrame:
-    """The topic as a stream of records in the Kafka source shape."""
-    extra = {"maxOffsetsPerTrigger": str(max_offsets_per_trigger)} if max_offsets_per_trigger else None
+                 starting_offsets: str = "latest", max_offsets_per_trigger: int | None = None,
+                 min_partitions: int | None = None) -> DataFrame:
+    """The topic as a stream of records in the Kafka source shape.
+
+    ``max_offsets_per_trigger`` bounds a micro-batch; ``min_partitions`` splits
+    the offset ranges of a batch over more tasks than the topic has partitions,
+    so JSON decoding is spread without a shuffle.
+    """
+    extra = {}
+    if max_offsets_per_trigger:
+        extra["maxOffsetsPerTrigger"] = str(max_offsets_per_trigger)
+    if min_partitions:
+        extra["minPartitions"] = str(min_partitions)
     return spark.readStream.format("kafka").options(**kafka_options(servers, topic, starting_offsets, extra=extra)).load()
 
 

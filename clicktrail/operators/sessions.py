@@ -178,15 +178,26 @@ def page_transitions(events: DataFrame, chunk_minutes: int | None = 1) -> DataFr
         chunk = chunk_minutes * 60 * 1_000_000
         df = df.withColumn("chunk", F.floor(F.unix_micros("event_timestamp") / chunk))
         in_chunk = Window.partitionBy(SESSION, "chunk").orderBy(*order)
-        rows = df.withColumn("prev_page", F.lag(PAGE).over(in_chunk))
-        last = df.groupBy(SESSION, "chunk").agg(F.max_by(PAGE, order_key()).alias("last_page"))
+        whole_chunk = in_chunk.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        # Both windows share the (session, chunk) partitioning, so the rows are
+        # shuffled once; the chunk table is read off the same window output.
+        rows = df.select(
+            SESSION, "chunk", PAGE,
+            F.lag(PAGE).over(in_chunk).alias("prev_page"),
+            F.last(PAGE).over(whole_chunk).alias("chunk_last"),
+        )
+        last = rows.select(SESSION, "chunk", "chunk_last").distinct()
         per_session = Window.partitionBy(SESSION).orderBy(F.asc_nulls_first("chunk"))
-        carried = last.select(SESSION, "chunk", F.lag("last_page").over(per_session).alias("carried_page"))
+        carried = last.select(
+            F.col(SESSION).alias("c_session"),
+            F.col("chunk").alias("c_chunk"),
+            F.lag("chunk_last").over(per_session).alias("carried_page"),
+        )
         joined = rows.join(
-            carried, (rows[SESSION] == carried[SESSION]) & rows["chunk"].eqNullSafe(carried["chunk"])
+            carried, (F.col(SESSION) == F.col("c_session")) & F.col("chunk").eqNullSafe(F.col("c_chunk"))
         )
         moves = joined.select(
-            rows[SESSION].alias(SESSION),
+            SESSION,
             F.coalesce("prev_page", "carried_page").alias("from_page"),
             F.col(PAGE).alias("to_page"),
         )

@@ -21,16 +21,20 @@ BUNDLE_COLUMNS = [
 ]
 
 
-def report_bundle(events: DataFrame, persist: bool = True) -> dict[str, DataFrame]:
+def bundle_input(events: DataFrame) -> DataFrame:
+    """The events reduced to the columns the bundle reads, kept in memory (spilling to disk).
+
+    Unpersist it once the reports are written.
+    """
+    return events.select(*BUNDLE_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def report_bundle(base: DataFrame) -> dict[str, DataFrame]:
     """Journeys, entry and exit pages, conversion by referrer and device, hour and weekday traffic.
 
-    The seven reports share one input reduced to the columns they read; with
-    ``persist`` that input is kept (memory, spilling to disk) so the source is
-    scanned once for all of them.  Call ``release`` when done.
+    The seven reports share one input; pass ``bundle_input(events)`` so the
+    source is scanned once for all of them.
     """
-    base = events.select(*BUNDLE_COLUMNS)
-    if persist:
-        base = base.persist(StorageLevel.MEMORY_AND_DISK)
     return {
         "session_journeys": sessions.session_journeys(base),
         "entry_pages": sessions.entry_pages(base),
@@ -55,11 +59,6 @@ def show_bundle(bundle: dict[str, DataFrame], rows: int = 20) -> None:
         df.show(DISPLAY_ROWS.get(name, rows), truncate=False)
 
 
-def release(bundle_input: DataFrame) -> None:
-    """Drop the persisted input of a bundle."""
-    bundle_input.unpersist()
-
-
 def write_bundle(bundle: dict[str, DataFrame], root: str) -> dict[str, str]:
     """Write every report of a bundle as a Parquet table under ``root``."""
     paths = {}

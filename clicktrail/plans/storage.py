@@ -17,8 +17,11 @@ from clicktrail.workspace import job_folder
 def batch_report_bundle(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Compute and write the seven batch reports over one input; returns each report's row count."""
     root = job_folder(spark, "batch_report")
-    bundle = reports.report_bundle(click_events(spark, tables_dir))
-    paths = reports.write_bundle(bundle, root)
+    base = reports.bundle_input(click_events(spark, tables_dir))
+    try:
+        paths = reports.write_bundle(reports.report_bundle(base), root)
+    finally:
+        base.unpersist()
     counts = [
         spark.read.parquet(path).agg(F.lit(name).alias("report"), F.count(F.lit(1)).alias("rows"))
         for name, path in paths.items()

@@ -36,8 +36,8 @@ def event_time(text: Column | str) -> Column:
     """Parse event-time text to a UTC ``timestamp``; invalid text gives null.
 
     One regular expression validates the shape; a bare date then gets
-    midnight and a text ending in a digit (no offset) gets ``Z`` before the
-    cast, so no session time zone is involved.
+    midnight and a text without ``Z`` or offset gets ``Z`` before the cast,
+    so no session time zone is involved.
 
     The input is bound once as a lambda variable: the checks read the
     variable, so wherever the optimizer inlines this expression (for example
@@ -47,10 +47,13 @@ def event_time(text: Column | str) -> Column:
 
     def parse(raw: Column) -> Column:
         t = F.trim(raw)
+        # A valid text ends in Z, in an offset "+hh:mm" / "-hh:mm" (sign six from the
+        # end), or in a time without offset, which means UTC.
+        zoned = (F.right(t, F.lit(1)) == F.lit("Z")) | F.substring(t, -6, 1).isin("+", "-")
         full = (
             F.when(F.length(t) == 10, F.concat(t, F.lit("T00:00:00Z")))
-            .when(F.right(t, F.lit(1)).between("0", "9"), F.concat(t, F.lit("Z")))
-            .otherwise(t)
+            .when(zoned, t)
+            .otherwise(F.concat(t, F.lit("Z")))
         )
         return F.when(t.rlike(ISO_EVENT_TIME), full.try_cast("timestamp"))
 

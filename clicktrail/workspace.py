@@ -2,12 +2,15 @@
 
 Everything a job writes goes under the cluster's shared checkpoint folder, read
 from the session setting ``spark.checkpoint.dir`` (or a folder already set with
-``SparkContext.setCheckpointDir``).  Jobs never fall back to a machine-local
-temporary folder: on a cluster that would not survive the loss of an executor.
+``SparkContext.setCheckpointDir``).  On a cluster jobs never fall back to a
+machine-local temporary folder, which would not survive the loss of an executor.
+Only a local session, whose executor is the driver, gets a temporary folder.
 """
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -17,6 +20,9 @@ def shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        root = tempfile.mkdtemp(prefix="clicktrail-")
+        spark.sparkContext.setCheckpointDir(root)
     if not root:
         raise ValueError(
             "set spark.checkpoint.dir to a folder every executor can reach "

@@ -32,13 +32,19 @@ def payload_text(raw: Column | str) -> Column:
 def payload_decodes(raw: Column | str) -> Column:
     """True when the bytes are valid UTF-8 holding one JSON object; false for null."""
     c = _col(raw)
-    ok = F.is_valid_utf8(c) & F.json_object_keys(payload_text(c)).isNotNull()
-    return F.coalesce(ok, F.lit(False))
+    return F.coalesce(F.is_valid_utf8(c) & text_decodes(payload_text(c)), F.lit(False))
 
 
 def text_decodes(text: Column | str) -> Column:
     """True when the text holds one JSON object."""
-    return F.coalesce(F.json_object_keys(_col(text)).isNotNull(), F.lit(False))
+    t = _col(text)
+    # Spark's parser stops at the end of the first object and takes single-quoted
+    # names.  Put inside another object, text that goes on after its own object
+    # changes the members around it.
+    around = F.json_object_keys(F.concat(F.lit('{"v":'), t, F.lit(',"end":1}')))
+    alone = t.rlike(r"^\s*\{") & (around == F.array(F.lit("v"), F.lit("end")))
+    quoted = t.rlike(r"[{,:\[]\s*'")
+    return F.coalesce(alone & (~quoted | F.try_parse_json(t).isNotNull()), F.lit(False))
 
 
 def _fix_number(parsed: Column, text: Column, name: str, dtype: T.DataType) -> Column:
@@ -95,12 +101,12 @@ def _may_have_wrong_kind(text: Column, schema: T.StructType) -> Column:
     It flags a text member followed by anything but a string or null, a
     boolean member followed by anything but true/false/null, a number member
     followed by a string, or an integer member followed by a fraction,
-    exponent or long digit run.  (Member names spelled with escape sequences
-    are not recognised.)  Quantifiers are possessive so that a lookahead cannot be
+    exponent or long digit run, and any member name spelled with an escape
+    sequence.  Quantifiers are possessive so that a lookahead cannot be
     satisfied by backing off a space.  Flagged rows get the exact check.
     """
     texts = [f.name for f in schema.fields if f.name in TEXT_FIELDS]
-    parts = []
+    parts = [r'\\[^"]*+"\s*+:']
     if texts:
         parts.append('"(' + "|".join(texts) + r')"\s*+:\s*+(?!null\b)[^"\s]')
     names = {f.name for f in schema.fields}

@@ -46,7 +46,7 @@ def event_time(text: Column | str) -> Column:
     """
 
     def parse(raw: Column) -> Column:
-        t = F.trim(raw)
+        t = F.trim(raw, F.lit(" \t\n\r\f\v"))
         # A valid text ends in Z, in an offset "+hh:mm" / "-hh:mm" (sign six from the
         # end), or in a time without offset, which means UTC.
         zoned = (F.right(t, F.lit(1)) == F.lit("Z")) | F.substring(t, -6, 1).isin("+", "-")
@@ -64,20 +64,28 @@ def _micros(ts: Column | str) -> Column:
     return F.unix_micros(_col(ts))
 
 
+def whole_spans(micros: Column, span: int) -> Column:
+    """How many whole spans fit into ``micros``, rounded down, as a long.
+
+    The remainder goes first: a division of the microseconds themselves is rounded to
+    a double and can reach the next span.
+    """
+    return F.round((micros - F.pmod(micros, F.lit(span))) / span).cast("long")
+
+
 def utc_hour(ts: Column | str) -> Column:
     """Hour of day 0-23 in UTC."""
-    return F.pmod(F.floor(_micros(ts) / MICROS_PER_HOUR), F.lit(24)).cast("int")
+    return F.floor(F.pmod(_micros(ts), F.lit(MICROS_PER_DAY)) / MICROS_PER_HOUR).cast("int")
 
 
 def utc_day_of_week(ts: Column | str) -> Column:
     """Day of week in UTC, 1 = Sunday ... 7 = Saturday (Spark's numbering)."""
-    days = F.floor(_micros(ts) / MICROS_PER_DAY)
-    return (F.pmod(days + F.lit(4), F.lit(7)) + F.lit(1)).cast("int")
+    return (F.pmod(whole_spans(_micros(ts), MICROS_PER_DAY) + F.lit(4), F.lit(7)) + F.lit(1)).cast("int")
 
 
 def utc_date(ts: Column | str) -> Column:
     """Calendar date in UTC."""
-    return F.date_from_unix_date(F.floor(_micros(ts) / MICROS_PER_DAY).cast("int"))
+    return F.date_from_unix_date(whole_spans(_micros(ts), MICROS_PER_DAY).cast("int"))
 
 
 def utc_hour_start(ts: Column | str) -> Column:
@@ -95,7 +103,7 @@ def utc_week_start(ts: Column | str) -> Column:
 
 def event_time_sql(column: str = "timestamp") -> str:
     """DuckDB expression with the same meaning as ``event_time``, for reference queries."""
-    t = f'trim("{column}")'
+    t = f"""regexp_replace("{column}", '^\\s+|\\s+$', '', 'g')"""
     return (
         f"CASE WHEN regexp_full_match({t}, '{ISO_EVENT_TIME[1:-1]}') THEN try_cast("
         f"CASE WHEN regexp_full_match({t}, '\\d{{4}}-\\d{{2}}-\\d{{2}}') THEN {t} || ' 00:00:00+00:00' "

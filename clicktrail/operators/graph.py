@@ -100,6 +100,8 @@ def page_rank(
         mass = stats["mass"] + base * lonely
         if stats["delta"] / mass <= tolerance:
             break
+    else:
+        raise RuntimeError(f"PageRank did not converge to {tolerance} within {max_iterations} steps")
     ranked = x.unionByName(sources_without_in_edges.select("page", F.lit(base).alias("x")))
     return ranked.select(F.col("page").alias("page_url"), (F.col("x") / F.lit(mass)).alias("rank"))
 

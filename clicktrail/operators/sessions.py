@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clicktrail.functions.time import event_time, event_time_sql
+from clicktrail.functions.time import event_time, event_time_sql, whole_spans
 
 PAGE = "page_url"
 SESSION = "session_id"
@@ -176,7 +176,7 @@ def page_transitions(events: DataFrame, chunk_minutes: int | None = 1) -> DataFr
         moves = df.select(SESSION, F.lag(PAGE).over(w).alias("from_page"), F.col(PAGE).alias("to_page"))
     else:
         chunk = chunk_minutes * 60 * 1_000_000
-        df = df.withColumn("chunk", F.floor(F.unix_micros("event_timestamp") / chunk))
+        df = df.withColumn("chunk", whole_spans(F.unix_micros("event_timestamp"), chunk))
         in_chunk = Window.partitionBy(SESSION, "chunk").orderBy(*order)
         whole_chunk = in_chunk.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         # Both windows share the (session, chunk) partitioning, so the rows are
@@ -277,7 +277,7 @@ def _timed_users(events: DataFrame, chunk: int) -> DataFrame:
         _timed(events, "user_id", "duration_seconds")
         .where(F.col("user_id").isNotNull() & F.col("event_timestamp").isNotNull())
         .withColumn("us", F.unix_micros("event_timestamp"))
-        .withColumn("chunk", F.floor(F.col("us") / chunk))
+        .withColumn("chunk", whole_spans(F.col("us"), chunk))
     )
 
 
@@ -291,7 +291,7 @@ def activity_chunks(events: DataFrame, chunk_minutes: int = 1, duration: bool =
     rows = (
         events.where(F.col("user_id").isNotNull() & F.col("event_timestamp").isNotNull())
         .withColumn("us", F.unix_micros("event_timestamp"))
-        .withColumn("chunk", F.floor(F.col("us") / chunk))
+        .withColumn("chunk", whole_spans(F.col("us"), chunk))
     )
     measures = [F.min("us").alias("first_us"), F.max("us").alias("last_us"), F.count(F.lit(1)).alias("n")]
     if duration:

@@ -8,7 +8,6 @@ replaces exactly what it wrote the first time.
 
 from __future__ import annotations
 
-import time
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
@@ -61,21 +60,14 @@ def console(df: DataFrame, name: str, mode: str = "complete", trigger: dict | No
     return writer.trigger(**(trigger or {"processingTime": "10 seconds"})).start()
 
 
-def run_all(queries: Iterable[StreamingQuery], timeout: float | None = None) -> None:
-    """Wait until any query ends (or ``timeout`` seconds pass), then stop every query.
-
-    Waiting on any termination, not on each query in turn, surfaces the first
-    failure at once; the ``finally`` makes sure the others do not run on.
-    """
+def run_all(queries: Iterable[StreamingQuery], check_seconds: float = 0.5) -> None:
+    """Wait until every query has ended; if one fails, stop the others and raise its error."""
     queries = list(queries)
-    spark = queries[0].sparkSession if queries else None
+    running = list(queries)
     try:
-        if spark is not None:
-            spark.streams.awaitAnyTermination(timeout) if timeout else spark.streams.awaitAnyTermination()
-            spark.streams.resetTerminated()
-            for q in queries:
-                if q.exception() is not None:
-                    raise q.exception()
+        while running:
+            # Waiting a moment on each in turn raises the error of any that failed.
+            running = [q for q in running if not q.awaitTermination(check_seconds)]
     finally:
         for q in queries:
             if q.isActive:
@@ -87,29 +79,3 @@ def finish(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-
-
-def drain(query: StreamingQuery, settle_seconds: float = 3.0, limit_seconds: float = 600.0) -> None:
-    """Process everything available, let the engine run its closing no-data batch, then stop.
-
-    A watermark moves on only at the batch after the data that moved it, so a
-    query in append mode emits its last closed windows in a batch without new
-    data.  The query must use a processing-time trigger.
-    """
-    deadline = time.time() + limit_seconds
-    try:
-        query.processAllAvailable()
-        last = query.lastProgress["batchId"] if query.lastProgress else -1
-        quiet_since = time.time()
-        while time.time() < deadline:
-            time.sleep(0.5)
-            p = query.lastProgress
-            now = p["batchId"] if p else -1
-            if now != last:
-                last, quiet_since = now, time.time()
-            elif time.time() - quiet_since >= settle_seconds and not query.status["isTriggerActive"]:
-                break
-        if query.exception() is not None:
-            raise query.exception()
-    finally:
-        query.stop()

@@ -31,7 +31,6 @@ def kafka_options(
         "kafka.bootstrap.servers": servers,
         "subscribe": topic,
         "startingOffsets": starting_offsets,
-        "failOnDataLoss": "false",
     }
     if ending_offsets is not None:
         opts["endingOffsets"] = ending_offsets

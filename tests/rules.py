@@ -21,7 +21,7 @@ def event_time(text):
     """UTC naive datetime of an event-time text, or None."""
     if text is None:
         return None
-    t = text.strip(" ")
+    t = text.strip(" \t\n\r\f\v")
     if not _ISO.fullmatch(t):
         return None
     try:

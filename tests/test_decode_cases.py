@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
+from clicktrail.functions.json import text_decodes, with_wrong_kind
 from clicktrail.schema import ENVELOPE_SCHEMA
 from clicktrail.sources.messages import decode_messages
 
@@ -28,3 +31,16 @@ def test_decoding(spark):
     assert (rows[2]["duration_seconds"], rows[2]["is_bounce"], rows[2]["conversion_value"]) == (None, None, None)
     assert (rows[3]["duration_seconds"], rows[3]["conversion_value"], rows[3]["page_url"]) == (None, -12.5, "café")
     assert all(rows[4][c] is None for c in ("timestamp", "user_id", "duration_seconds", "is_bounce"))
+
+
+def test_only_one_whole_object_decodes(spark):
+    # Made-up payloads: text after the object, two objects, single quotes, and values that are no objects.
+    bad = ['{"page_url": "/"} more', '{"page_url": "/"}{"page_url": "/a"}', '{"page_url": "/"}, "x": 1', "{'page_url': '/'}", '{"page_url": "/"', "5", "[1]", ""]
+    good = ['{"page_url": "/"}', ' \n{"page_url": "it\'s, \'so\'"}\t', "{}", '{"page_url": "}{"}']
+    df = spark.createDataFrame([(t,) for t in bad + good], "t string")
+    assert [r[0] for r in df.select(text_decodes("t")).collect()] == [False] * len(bad) + [True] * len(good)
+
+
+def test_escaped_member_names_are_checked(spark):
+    df = spark.createDataFrame([('{"\\u0064uration_seconds": "45"}',), ('{"duration_seconds": 45, "city": "caf\\u00e9"}',)], "t string")
+    assert [r["wrong_kind"] for r in with_wrong_kind(df, F.col("t")).collect()] == [True, False]

@@ -17,6 +17,7 @@ CASES = [
     ("2025-06-03T10:00:00+02:00", D(2025, 6, 3, 8)),
     ("2025-06-03T10:00:00-05:30", D(2025, 6, 3, 15, 30)),
     ("  2025-06-03T10:00:00  ", D(2025, 6, 3, 10)),
+    ("\t2025-06-03T10:00:00 \r\n", D(2025, 6, 3, 10)),
     ("2025-06-03", D(2025, 6, 3)),
     ("2025-06-31T25:61:00", None),
     ("2025-02-29T00:00:00", None),
@@ -46,3 +47,9 @@ def test_utc_parts(spark):
         (23, 1, dt.date(2024, 1, 7), dt.date(2024, 1, 1)),
     ]
     assert df.select(F.count(ts)).first()[0] == 2
+
+
+def test_last_microsecond_of_a_day_stays_in_it(spark):
+    df = spark.createDataFrame([("9999-12-31T23:59:59.999999",)], "t string")
+    ts = event_time("t")
+    assert tuple(df.select(utc_hour(ts), utc_day_of_week(ts), utc_date(ts)).first()) == (23, 6, dt.date(9999, 12, 31))

@@ -21,6 +21,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clicktrail.llm.stored import stored
 from clicktrail.sources.tables import read_table
 
 MOST_CHILDREN = 32
@@ -100,10 +101,11 @@ def judged_urls(pages: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     urls = pages.select("page_id", host.alias("host"), path.alias("path"))
     urls = urls.withColumn("fit", fitting_rule(F.col("host"), F.col("path"), rules)).withColumn("shape", path_shape(F.col("path")))
     count_of = lambda verdict: F.count(F.when(F.col("fit.verdict") == verdict, 1))
-    shapes = urls.groupBy("host", "shape").agg(F.count("*").alias("n"), count_of("block").alias("blocked"), count_of("allow").alias("allowed"))
+    shapes = stored(urls.groupBy("host", "shape").agg(
+        F.count("*").alias("n"), count_of("block").alias("blocked"), count_of("allow").alias("allowed")), "path-shapes")
     overall = shapes.agg(F.sum("blocked"), F.sum("allowed")).first()
     prior = (overall[0] or 0) / max(1, (overall[0] or 0) + (overall[1] or 0))
-    known = _merged(_templates(shapes))
+    known = stored(_merged(stored(_templates(shapes), "path-templates")), "merged-templates")
     purity = (F.sum("blocked") + SMOOTHING * min(prior, 0.5)) / (F.sum("blocked") + F.sum("allowed") + SMOOTHING)
     judged = known.groupBy("host", "branch", "below").agg(purity.alias("purity"))
     by_shape = known.join(judged, ["host", "branch", "below"]).select("host", "shape", F.concat(F.lit("/"), "branch", "below").alias("template"), "purity")

@@ -37,8 +37,8 @@ def history_schema_inference(lines: DataFrame) -> DataFrame:
     kinds = objs.select(
         F.from_json("text", T.MapType(T.StringType(), T.VariantType())).alias("v"),
         F.from_json("text", T.MapType(T.StringType(), T.StringType())).alias("s"),
-    ).select(F.explode("v").alias("field", "value"), "s")
-    kind = F.schema_of_variant("value")
+    ).select("v", "s", F.explode(F.array_distinct(F.map_keys("v"))).alias("field"))
+    kind = F.schema_of_variant(F.col("v")[F.col("field")])
     raw = F.col("s")[F.col("field")]
     is_number = (kind == "BIGINT") | (kind == "DOUBLE") | (kind == "FLOAT") | kind.startswith("DECIMAL")
     integral = is_number & ~raw.rlike(r"[.eE]")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,39 +9,19 @@ from clicktrail.operators import conversion, sessions, traffic
 from clicktrail.operators.conversion import CONVERSION_BY_DEVICE_SQL
 from clicktrail.operators.traffic import HOURLY_TRAFFIC_SQL
 
-BUNDLE_COLUMNS = [
-    "timestamp",
-    "session_id",
-    "page_url",
-    "referrer",
-    "device_type",
-    "duration_seconds",
-    "conversion_value",
-]
-
-
-def bundle_input(events: DataFrame) -> DataFrame:
-    """The events reduced to the columns the bundle reads, kept in memory (spilling to disk).
-
-    Unpersist it once the reports are written.
-    """
-    return events.select(*BUNDLE_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
-
-
-def report_bundle(base: DataFrame) -> dict[str, DataFrame]:
+def report_bundle(events: DataFrame) -> dict[str, DataFrame]:
     """Journeys, entry and exit pages, conversion by referrer and device, hour and weekday traffic.
 
-    The seven reports share one input; pass ``bundle_input(events)`` so the
-    source is scanned once for all of them.
+    Each report scans only the columns it needs, so the input is never held in memory.
     """
     return {
-        "session_journeys": sessions.session_journeys(base),
-        "entry_pages": sessions.entry_pages(base),
-        "exit_pages": sessions.exit_pages(base),
-        "conversion_by_referrer": conversion.conversion_by_referrer(base),
-        "conversion_by_device": conversion.conversion_by_device(base),
-        "hourly_traffic": traffic.hourly_traffic(base),
-        "weekday_traffic": traffic.weekday_traffic(base),
+        "session_journeys": sessions.session_journeys(events),
+        "entry_pages": sessions.entry_pages(events),
+        "exit_pages": sessions.exit_pages(events),
+        "conversion_by_referrer": conversion.conversion_by_referrer(events),
+        "conversion_by_device": conversion.conversion_by_device(events),
+        "hourly_traffic": traffic.hourly_traffic(events),
+        "weekday_traffic": traffic.weekday_traffic(events),
     }
 
 

@@ -166,14 +166,17 @@ def page_transitions(events: DataFrame, chunk_minutes: int | None = 1) -> DataFr
     ``chunk_minutes=None`` each session is ordered whole, which is cheaper
     when sessions are known to be short.
 
-    Moves are first counted per (session, from, to), then summed per pair,
-    so both shuffles carry partially aggregated rows.
+    Rows equal in session, time and page are counted first: n of them are n - 1
+    moves from the page to itself.  So even rows without a time, which share one
+    chunk, come to one row per page.  Moves are then counted per (session, from,
+    to) and summed per pair.
     """
     df = _timed(events, SESSION, PAGE).where(F.col(SESSION).isNotNull() & F.col(PAGE).isNotNull())
+    df = df.groupBy(SESSION, "event_timestamp", PAGE).agg(F.count(F.lit(1)).alias("copies"))
     order = [F.asc_nulls_first("event_timestamp"), F.asc(PAGE)]
     if chunk_minutes is None:
         w = Window.partitionBy(SESSION).orderBy(*order)
-        moves = df.select(SESSION, F.lag(PAGE).over(w).alias("from_page"), F.col(PAGE).alias("to_page"))
+        moves = df.select(SESSION, F.lag(PAGE).over(w).alias("from_page"), F.col(PAGE).alias("to_page"), "copies")
     else:
         chunk = chunk_minutes * 60 * 1_000_000
         df = df.withColumn("chunk", whole_spans(F.unix_micros("event_timestamp"), chunk))
@@ -182,7 +185,7 @@ def page_transitions(events: DataFrame, chunk_minutes: int | None = 1) -> DataFr
         # Both windows share the (session, chunk) partitioning, so the rows are
         # shuffled once; the chunk table is read off the same window output.
         rows = df.select(
-            SESSION, "chunk", PAGE,
+            SESSION, "chunk", PAGE, "copies",
             F.lag(PAGE).over(in_chunk).alias("prev_page"),
             F.last(PAGE).over(whole_chunk).alias("chunk_last"),
         )
@@ -200,11 +203,14 @@ def page_transitions(events: DataFrame, chunk_minutes: int | None = 1) -> DataFr
             SESSION,
             F.coalesce("prev_page", "carried_page").alias("from_page"),
             F.col(PAGE).alias("to_page"),
+            "copies",
         )
+    within = F.struct(F.col("to_page").alias("from_page"), "to_page", (F.col("copies") - 1).alias("n"))
     per_session = (
-        moves.where(F.col("from_page").isNotNull())
+        moves.select(SESSION, F.inline(F.array(F.struct("from_page", "to_page", F.lit(1).cast("long").alias("n")), within)))
+        .where(F.col("from_page").isNotNull() & (F.col("n") > 0))
         .groupBy(SESSION, "from_page", "to_page")
-        .agg(F.count(F.lit(1)).alias("n"))
+        .agg(F.sum("n").alias("n"))
     )
     return per_session.groupBy("from_page", "to_page").agg(
         F.sum("n").alias("transitions"), F.count(F.lit(1)).alias("sessions")
@@ -218,36 +224,36 @@ def conversion_funnel(events: DataFrame, steps: Sequence[str] = DEFAULT_FUNNEL)
     """Sessions reaching each step of an ordered page sequence (other pages allowed between).
 
     A session reaches step k when its rows, in session order, hold the step
-    pages 1..k in order.  Matching the earliest possible row at each step is
-    optimal, so step k's position per session is the smallest order key among
-    the session's step-k rows that lie after its step k-1 position: one
-    join and one ``min`` aggregate per step, over the funnel-page rows only.
-    No session is ever gathered as a list; a huge session is reduced by
-    partial aggregation like any other key.  Rows tied on both time and page
-    count as one position.
+    pages 1..k in order; the earliest match of each step is always a best one.
+    Only funnel-page rows are read past the filter.  A session may hold a large
+    share of them, so they are reduced to one small map for each session and
+    minute: which step it leads to from each step reached before.  These maps are
+    then followed in time order.  Equal rows are counted first and matter at most
+    once per step.
     """
     steps = list(steps)
-    rows = _timed(events, SESSION, PAGE).where(
-        F.col(SESSION).isNotNull() & F.col(PAGE).isin(*set(steps))
-    ).select(SESSION, PAGE, order_key().alias("key"))
-    reached = rows.where(F.col(PAGE) == steps[0]).groupBy(SESSION).agg(F.min("key").alias("pos"))
-    counts = [reached.agg(F.count(F.lit(1)).alias("sessions")).select(F.lit(1).alias("step"), "sessions")]
-    for i, page in enumerate(steps[1:], start=2):
-        candidates = rows.where(F.col(PAGE) == page)
-        reached = (
-            candidates.join(reached, SESSION)
-            .where(F.col("key") > F.col("pos"))
-            .groupBy(SESSION)
-            .agg(F.min("key").alias("pos"))
-        )
-        counts.append(reached.agg(F.count(F.lit(1)).alias("sessions")).select(F.lit(i).alias("step"), "sessions"))
-    pages = F.array(*[F.lit(p) for p in steps])
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out.select(
-        F.col("step").cast("int"), F.element_at(pages, F.col("step")).alias("page_url"), F.col("sessions").cast("bigint")
+    pages = F.array(*map(F.lit, steps))
+
+    def reach(reached: Column, page: Column) -> Column:
+        return reached + F.when(F.get(pages, reached) == page, 1).otherwise(0)
+
+    rows = _timed(events, SESSION, PAGE).where(F.col(SESSION).isNotNull() & F.col(PAGE).isin(*set(steps)))
+    counted = rows.groupBy(SESSION, "event_timestamp", PAGE).agg(F.least(F.count(F.lit(1)), F.lit(len(steps))).cast("int").alias("n"))
+    minute = whole_spans(F.unix_micros("event_timestamp"), 60_000_000)
+    seen = F.sort_array(F.collect_list(F.struct("event_timestamp", PAGE, "n")))
+    in_order = F.flatten(F.transform("seen", lambda row: F.array_repeat(row[PAGE], row["n"])))
+    minutes = (
+        counted.groupBy(SESSION, minute.alias("minute")).agg(seen.alias("seen")).select(SESSION, "minute", in_order.alias("seen"))
+        .select(SESSION, "minute", F.array(*[F.aggregate("seen", F.lit(k), reach) for k in range(len(steps) + 1)]).alias("leads_to"))
     )
+    path = F.sort_array(F.collect_list(F.struct("minute", "leads_to")))
+    reached = minutes.groupBy(SESSION).agg(path.alias("path")).select(
+        F.aggregate("path", F.lit(0), lambda step, row: F.get(row["leads_to"], step)).alias("reached"))
+    counts = reached.agg(F.array(*[
+        F.struct(F.lit(k).alias("step"), F.lit(page).alias("page_url"), F.count_if(F.col("reached") >= k).alias("sessions"))
+        for k, page in enumerate(steps, start=1)
+    ]).alias("steps"))
+    return counts.select(F.inline("steps"))
 
 
 def gap_sessions(

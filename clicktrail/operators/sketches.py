@@ -32,14 +32,13 @@ def approx_top_pages(events: DataFrame, share: float = 0.01) -> DataFrame:
     """Every page holding at least ``share`` of all events, with its count.
 
     Page counts are exact: a hash aggregate with map-side combining is as
-    cheap as a sketch here and never misses or over-counts a page.  The total
-    is a single scalar computed with the same scan plan.
+    cheap as a sketch here and never misses or over-counts a page.
     """
-    total = events.count()
+    total = events.agg(F.count(F.lit(1))).scalar()
     counts = events.where(F.col("page_url").isNotNull()).groupBy("page_url").agg(
         F.count(F.lit(1)).cast("double").alias("approx_count")
     )
-    return counts.where(F.col("approx_count") >= F.lit(share * total))
+    return counts.where(F.col("approx_count") >= F.lit(share) * total)
 
 
 def approx_distinct(column: str, rsd: float = 0.01) -> Column:

@@ -48,19 +48,18 @@ def merge_event_history(spark: SparkSession, sources: list[DataFrame], target: s
     """Merge event sources into the history table at ``target``; each distinct event is stored once.
 
     Sources carry the 13 event fields.  Distinct events (null equal to null)
-    are counted across the sources, and only events not yet in the target are
-    appended, so running the merge again with the same inputs, or after a
-    stop part-way, adds nothing twice.  Returns the merged table.
+    are counted across the sources.  Only events that are new, or that now have
+    more copies than stored, are appended, so running the merge again with the
+    same inputs, or after a stop part-way, adds nothing.  Returns the merged
+    table, each event with its highest count.
     """
     union = reduce(DataFrame.unionByName, [s.select(*EVENT_FIELDS) for s in sources])
-    candidates = union.groupBy(*EVENT_FIELDS).agg(F.count(F.lit(1)).alias("copies"))
+    fresh = union.groupBy(*EVENT_FIELDS).agg(F.count(F.lit(1)).alias("copies"))
     try:
         stored = spark.read.parquet(target)
     except AnalysisException:
         stored = None
-    if stored is None:
-        fresh = candidates
-    else:
-        fresh = candidates.join(stored, _same_event(candidates, stored), "left_anti")
+    if stored is not None:
+        fresh = fresh.join(stored, _same_event(fresh, stored) & (stored["copies"] >= fresh["copies"]), "left_anti")
     fresh.write.mode("append").parquet(target)
-    return spark.read.parquet(target).select(*EVENT_FIELDS, "copies")
+    return spark.read.parquet(target).groupBy(*EVENT_FIELDS).agg(F.max("copies").alias("copies"))

@@ -1,7 +1,8 @@
-"""Jobs that write tables: the report bundle, date-partitioned events, the merged history, generated messages."""
+"""Jobs that write tables: the report bundle, date-partitioned events, the merged history, topic folders."""
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,19 +10,16 @@ from pyspark.sql import functions as F
 
 from clicktrail.operators import conversion, reports, storage, traffic
 from clicktrail.sources import messages as msg
-from clicktrail.sources.synthetic import live_messages
 from clicktrail.sources.tables import click_events, click_messages
+from clicktrail.streaming import runner
+from clicktrail.streaming.producer import paced_topic_handler
 from clicktrail.workspace import job_folder
 
 
 def batch_report_bundle(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Compute and write the seven batch reports over one input; returns each report's row count."""
     root = job_folder(spark, "batch_report")
-    base = reports.bundle_input(click_events(spark, tables_dir))
-    try:
-        paths = reports.write_bundle(reports.report_bundle(base), root)
-    finally:
-        base.unpersist()
+    paths = reports.write_bundle(reports.report_bundle(click_events(spark, tables_dir)), root)
     counts = [
         spark.read.parquet(path).agg(F.lit(name).alias("report"), F.count(F.lit(1)).alias("rows"))
         for name, path in paths.items()
@@ -66,14 +64,15 @@ def encode_and_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rate_event_stream(spark: SparkSession, tables_dir: str, events_per_second: int = 5) -> DataFrame:
-    """Live-profile messages as the producer emits them: one per landed event, ``events_per_second`` apart.
+    """Send the landed events to a topic folder as a stream, ``events_per_second`` of them for each second of broker time.
 
-    The number of messages and the start time come from the landed table; the
-    streaming form is ``sources.synthetic.rate_event_stream``.
+    Broker time starts where the landed table ends.
     """
+    root = job_folder(spark, "event_producer")
     events = click_events(spark, tables_dir)
-    n = events.count()
-    start = events.agg(F.max("processing_time")).first()[0]
-    ids = spark.range(n)
-    times = F.lit(start) + F.make_interval(secs=(F.col("id") / F.lit(events_per_second)).cast("decimal(18,6)"))
-    return live_messages(ids, times)
+    start = events.agg(F.max("processing_time")).first()[0] or dt.datetime.now()
+    # A pattern, because the stream source takes a plain path for a folder.
+    stream = spark.readStream.schema(events.schema).parquet(f"{tables_dir.rstrip('/')}/click_events.parque[t]")
+    runner.finish(runner.foreach_batch(stream, "event_producer", f"{root}/checkpoint",
+                                       paced_topic_handler(f"{root}/clickstream", start, events_per_second)))
+    return spark.read.parquet(f"{root}/clickstream").drop("batch_id")

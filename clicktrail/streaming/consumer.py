@@ -27,8 +27,8 @@ def start_window_reports(messages: DataFrame, root: str, triggers: dict[str, dic
                          ) -> list[StreamingQuery]:
     """Start the page-view, device and bounce-rate reports on one decoded stream.
 
-    Each report writes its complete table under ``<root>/<name>`` and keeps its
-    own checkpoint under ``<root>/checkpoints/<name>``, so every report can be
+    Each report stores its complete table under ``<root>/<name>`` (read it with
+    ``runner.latest_result``) and keeps its own checkpoint under ``<root>/checkpoints/<name>``, so every report can be
     restarted on its own.  Wait on them with ``runner.run_all``.
     """
     events = windows.decode_stream(messages)
@@ -46,6 +46,21 @@ def start_window_reports(messages: DataFrame, root: str, triggers: dict[str, dic
     return started
 
 
+def watch_window_reports(messages: DataFrame, triggers: dict[str, dict] | None = None) -> list[StreamingQuery]:
+    """Print the three window reports to the console; pages and referrers with the highest figures come first."""
+    events = windows.decode_stream(messages)
+    reports = {
+        "page_views": (windows.page_views(events), "count"),
+        "device_stats": (windows.device_stats(events), None),
+        "bounce_rate": (windows.bounce_rate(events), "bounce_rate"),
+    }
+    return [
+        runner.console(df, name, largest_first=column,
+                       trigger=(triggers or {}).get(name, {"processingTime": REPORT_TRIGGERS[name]}))
+        for name, (df, column) in reports.items()
+    ]
+
+
 def start_page_totals(messages: DataFrame, root: str, trigger: dict | None = None) -> StreamingQuery:
     """Running page totals of identified users, compact decoding, under the stable name ``page_totals``."""
     return runner.complete_to_table(

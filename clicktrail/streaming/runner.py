@@ -10,23 +10,58 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 
+#: Start each micro-batch as soon as the last one has ended.
+AS_SOON_AS_POSSIBLE: dict = {}
+
+
 def _trigger(writer, trigger: dict | None):
-    return writer.trigger(**(trigger or {"availableNow": True}))
+    """``None`` processes what is there and ends; ``AS_SOON_AS_POSSIBLE`` leaves Spark's default trigger."""
+    trigger = {"availableNow": True} if trigger is None else trigger
+    return writer.trigger(**trigger) if trigger else writer
 
 
-def complete_to_table(df: DataFrame, name: str, path: str, checkpoint: str,
-                      trigger: dict | None = None) -> StreamingQuery:
-    """Complete mode: after every micro-batch the whole result replaces the table at ``path``."""
+def _hadoop_path(spark: SparkSession, path: str):
+    hadoop = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop
+
+
+def complete_result_handler(path: str) -> Callable[[DataFrame, int], None]:
+    """``foreachBatch`` handler that stores every batch's complete result in its own folder.
+
+    ``latest_result`` reads the newest finished one, so readers always find a
+    table.  The two newest results stay; older ones written by this handler go.
+    """
+    written = []
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        folder = f"{path}/batch_id={batch_id}"
+        batch.write.mode("overwrite").parquet(folder)
+        written.append(folder)
+        if len(written) > 2:
+            files, old = _hadoop_path(batch.sparkSession, written.pop(0))
+            files.delete(old, True)
 
-    writer = df.writeStream.queryName(name).outputMode("complete").option("checkpointLocation", checkpoint)
-    return _trigger(writer.foreachBatch(write), trigger).start()
+    return write
+
+
+def latest_result(spark: SparkSession, path: str) -> DataFrame:
+    """The result of the newest micro-batch that was written to the end."""
+    files, finished = _hadoop_path(spark, f"{path}/batch_id=*/_SUCCESS")
+    folders = [f.getPath().getParent() for f in files.globStatus(finished) or []]
+    if not folders:
+        raise FileNotFoundError(f"no finished result under {path}")
+    return spark.read.parquet(max(folders, key=lambda f: int(f.getName().split("=")[1])).toString())
+
+
+def complete_to_table(df: DataFrame, name: str, path: str, checkpoint: str,
+                      trigger: dict | None = None) -> StreamingQuery:
+    """Complete mode: every micro-batch stores the whole result; read it with ``latest_result``."""
+    return foreach_batch(df, name, checkpoint, complete_result_handler(path), mode="complete", trigger=trigger)
 
 
 def append_to_table(df: DataFrame, name: str, path: str, checkpoint: str,
@@ -52,12 +87,17 @@ def foreach_batch(df: DataFrame, name: str, checkpoint: str, handler: Callable[[
 
 
 def console(df: DataFrame, name: str, mode: str = "complete", trigger: dict | None = None,
-            checkpoint: str | None = None) -> StreamingQuery:
-    """Print each result to the console, cells untruncated (for watching a live stream)."""
+            checkpoint: str | None = None, largest_first: str | None = None) -> StreamingQuery:
+    """Print each result to the console, cells untruncated (for watching a live stream).
+
+    ``largest_first`` names a column to sort by, which needs complete mode.
+    """
+    if largest_first:
+        df = df.orderBy(F.desc(largest_first))
     writer = df.writeStream.queryName(name).outputMode(mode).format("console").option("truncate", "false")
     if checkpoint:
         writer = writer.option("checkpointLocation", checkpoint)
-    return writer.trigger(**(trigger or {"processingTime": "10 seconds"})).start()
+    return _trigger(writer, {"processingTime": "10 seconds"} if trigger is None else trigger).start()
 
 
 def run_all(queries: Iterable[StreamingQuery], check_seconds: float = 0.5) -> None:

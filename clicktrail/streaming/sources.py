@@ -10,10 +10,9 @@ folder of JSON Lines history files.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from clicktrail.functions.text import relative_path
 from clicktrail.schema import ENVELOPE_SCHEMA
+from clicktrail.sources.history import file_lines
 
 DEFAULT_SERVERS = "localhost:9092"
 DEFAULT_TOPIC = "clickstream"
@@ -91,20 +90,16 @@ def record_folder_stream(spark: SparkSession, folder: str, file_glob: str = "*.p
 
 
 def history_file_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """New JSON Lines files under ``folder``, one row per whole file, oldest modification first.
+    """Lines of new JSON Lines files under ``folder``, oldest modification first.
 
-    Columns: ``file_path``, ``file_modified`` and the file text ``value``; split
-    them with ``sources.history.files_to_lines``.  The file source remembers
-    every file it has read in its checkpoint, so a file is never read twice.
+    Columns are those of ``sources.history.file_lines``; number the lines of a
+    micro-batch with ``number_lines``.  The file source remembers every file it
+    has read in its checkpoint, so a file is never read twice.
     """
-    reader = spark.readStream.option("recursiveFileLookup", True).option("maxFileAge", "36500d")
+    reader = spark.readStream.option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.text(folder, wholetext=True).select(
-        relative_path(F.col("_metadata.file_path"), folder).alias("file_path"),
-        F.col("_metadata.file_modification_time").alias("file_modified"),
-        "value",
-    )
+    return file_lines(reader, folder)
 
 
 __all__ = [

@@ -1,4 +1,4 @@
-"""Offset-log jobs: where a restarted stream resumes, and what its log never read or read twice.
+"""Offset-log jobs: where a restarted stream resumes, what its log never read or read twice, and how late it read.
 
 An offset log has one row per micro-batch and topic partition with the offsets
 ``[start_offset, end_offset)`` the batch read and whether it was committed.
@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from clicktrail.functions.time import MICROS_PER_DAY, utc_date
+
 # Width of the offset buckets used to match offset runs with records.
 OFFSET_BUCKET = 1 << 20
 
@@ -121,6 +123,79 @@ def commit_log_audit(commits: DataFrame, messages: DataFrame, bucket: int = OFFS
     )
 
 
+def _read_times(commits: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The log's offset range cut at every batch boundary, and when each query first read each segment.
+
+    Segments are numbered along a topic partition.  A batch covers those from its own
+    start to its own end, so both are looked up by equality.
+    """
+    done = commits.where(F.col("committed") & (F.col("start_offset") < F.col("end_offset")))
+    part = ["topic", "partition"]
+    along = Window.partitionBy(*part).orderBy("from_offset")
+    segments = (
+        done.select(*part, F.explode(F.array("start_offset", "end_offset")).alias("from_offset"))
+        .distinct()
+        .select(*part, "from_offset", F.row_number().over(along).alias("segment"),
+                F.coalesce(F.lead("from_offset").over(along), F.col("from_offset") + 1).alias("to_offset"))
+    )
+    first = segments.select(*part, F.col("from_offset").alias("start_offset"), F.col("segment").alias("first"))
+    last = segments.select(*part, F.col("from_offset").alias("end_offset"), F.col("segment").alias("last"))
+    read = (
+        done.join(first, [*part, "start_offset"])
+        .join(last, [*part, "end_offset"])
+        .select("query_name", *part, "batch_time", F.explode(F.sequence(F.col("first"), F.col("last") - 1)).alias("segment"))
+        .groupBy("query_name", *part, "segment")
+        .agg(F.min("batch_time").alias("read_at"))
+    )
+    return segments, read
+
+
+def report_freshness(commits: DataFrame, messages: DataFrame, bucket: int = OFFSET_BUCKET) -> DataFrame:
+    """Per query and UTC date of the broker time: records, those never read, mean and largest delay in seconds.
+
+    Records are placed in their log segment once for all queries, in one ordered
+    pass for each topic partition and offset bucket, and summed per segment and date.
+    Only those sums meet the queries' read times.
+    """
+    part = ["topic", "partition"]
+    segments, read = _read_times(commits)
+    bucket_of = lambda c: F.floor(c / bucket)
+    marks = segments.select(
+        *part, "segment", "from_offset",
+        F.explode(F.sequence(bucket_of(F.col("from_offset")), bucket_of(F.col("to_offset") - 1))).alias("bucket"),
+    ).select(*part, "bucket", F.greatest("from_offset", F.col("bucket") * bucket).alias("offset"), "segment",
+             F.lit(None).cast("timestamp").alias("sent"))
+    records = messages.select(*part, bucket_of(F.col("offset")).alias("bucket"), "offset", F.lit(None).cast("int").alias("segment"),
+                              F.col("timestamp").alias("sent"))
+    up_to = Window.partitionBy(*part, "bucket").orderBy("offset", F.asc_nulls_last("segment")).rowsBetween(Window.unboundedPreceding, 0)
+    since_midnight = F.pmod(F.unix_micros("sent"), F.lit(MICROS_PER_DAY))
+    sums = (
+        marks.unionByName(records)
+        .withColumn("segment", F.last("segment", ignorenulls=True).over(up_to))
+        .where(F.col("sent").isNotNull())
+        .groupBy(*part, "segment", utc_date("sent").alias("date"))
+        .agg(F.count(F.lit(1)).alias("n"), F.sum(since_midnight).alias("micros"), F.min(since_midnight).alias("earliest"))
+    )
+    midnight = F.unix_date("date").cast("long") * MICROS_PER_DAY
+    read_after = F.unix_micros("read_at") - midnight
+    delays = (
+        sums.join(read, [*part, "segment"])
+        .groupBy("query_name", "date")
+        .agg(F.sum("n").alias("seen"), F.sum((read_after.cast("double") * F.col("n") - F.col("micros")) / 1e6).alias("delay"),
+             F.max((read_after - F.col("earliest")) / 1e6).alias("max_delay"))
+    )
+    # Every query is reported for every date: this product is the report's own rows.
+    rows = sums.groupBy("date").agg(F.sum("n").alias("messages")).crossJoin(commits.select("query_name").distinct())
+    return rows.join(delays, ["query_name", "date"], "left").select(
+        "query_name",
+        "date",
+        "messages",
+        (F.col("messages") - F.coalesce("seen", F.lit(0))).alias("unread"),
+        (F.col("delay") / F.col("seen")).alias("avg_delay"),
+        "max_delay",
+    )
+
+
 def resume_after_stop_sql(query_name: str = "page_totals") -> str:
     """Reference query in DuckDB SQL over views ``stream_commits`` and ``click_messages``."""
     name = query_name.replace("'", "''")
@@ -137,3 +212,17 @@ WHERE res.resume IS NULL OR m.offset >= res.resume
 
 
 RESUME_AFTER_STOP_SQL = resume_after_stop_sql()
+
+# Reference query in DuckDB SQL (session time zone UTC) over the same views.
+REPORT_FRESHNESS_SQL = """
+WITH m AS (SELECT row_number() OVER () AS id, * FROM click_messages),
+q AS (SELECT DISTINCT query_name FROM stream_commits),
+seen AS (SELECT c.query_name, m.id, min(c.batch_time) AS read_at FROM m JOIN stream_commits c
+         ON c.topic = m.topic AND c.partition = m.partition AND m.offset >= c.start_offset AND m.offset < c.end_offset
+         WHERE c.committed GROUP BY 1, 2),
+d AS (SELECT q.query_name, m.timestamp::DATE AS date, seen.read_at,
+             (epoch_us(seen.read_at) - epoch_us(m.timestamp)) / 1e6 AS delay
+      FROM q CROSS JOIN m LEFT JOIN seen ON seen.id = m.id AND seen.query_name = q.query_name)
+SELECT query_name, date, count(*)::BIGINT AS messages, (count(*) - count(read_at))::BIGINT AS unread,
+       avg(delay) AS avg_delay, max(delay) AS max_delay FROM d GROUP BY 1, 2
+"""

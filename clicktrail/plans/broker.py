@@ -64,3 +64,8 @@ def resume_after_stop(spark: SparkSession, tables_dir: str, query_name: str = "p
 def commit_log_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Offset runs each stream query's committed batches never read, or read twice."""
     return offsets.commit_log_audit(stream_commits(spark, tables_dir), click_messages(spark, tables_dir))
+
+
+def report_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per stream query and day: how old records were when it read them, and how many it never read."""
+    return offsets.report_freshness(stream_commits(spark, tables_dir), click_messages(spark, tables_dir))

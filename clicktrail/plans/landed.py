@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clicktrail.operators import conversion, events, graph, quality, sessions, sketches, traffic, users
+from clicktrail.operators import attribution, conversion, events, graph, quality, recommendations, sessions, sketches, traffic, users
 from clicktrail.sources.tables import click_events
 
 
@@ -190,3 +190,13 @@ def page_rank_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dedupe_landed_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each distinct landed event once, with its earliest landing and copies."""
     return quality.dedupe_landed_events(click_events(spark, tables_dir))
+
+
+def revenue_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Conversions and revenue credited to the referrer that last brought the visitor."""
+    return attribution.revenue_attribution(click_events(spark, tables_dir))
+
+
+def items_viewed_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each shop item, the ten other items seen in most of the same sessions."""
+    return recommendations.items_viewed_together(click_events(spark, tables_dir))

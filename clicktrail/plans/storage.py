@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktrail.operators import conversion, reports, storage, traffic
+from clicktrail.operators import conversion, daily_runs, reports, storage, traffic
 from clicktrail.sources import messages as msg
 from clicktrail.sources.tables import click_events, click_messages
 from clicktrail.streaming import runner
@@ -76,3 +76,12 @@ def rate_event_stream(spark: SparkSession, tables_dir: str, events_per_second: i
     runner.finish(runner.foreach_batch(stream, "event_producer", f"{root}/checkpoint",
                                        paced_topic_handler(f"{root}/clickstream", start, events_per_second)))
     return spark.read.parquet(f"{root}/clickstream").drop("batch_id")
+
+
+def daily_report_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily traffic report run once for each landing day, and what every run reported."""
+    table = f"{job_folder(spark, 'daily_report')}/table"
+    events = click_events(spark, tables_dir)
+    for day in daily_runs.landing_days(events):
+        daily_runs.run_landing_day(events, day, table)
+    return daily_runs.reported_by_run(spark, table)

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clicktrail.functions.text import utf8_text
 from clicktrail.streaming import runner, windows
+from clicktrail.streaming.baskets import basket_alert_handler
 
 # Refresh interval of each live report.
 REPORT_TRIGGERS = {
@@ -74,3 +75,9 @@ def start_raw_monitor(messages: DataFrame, trigger: dict | None = None) -> Strea
     raw = messages.select("partition", "offset", utf8_text("value").alias("value"))
     return runner.console(raw, "raw_payloads", mode="append",
                           trigger=trigger or {"processingTime": REPORT_TRIGGERS["raw_payloads"]})
+
+
+def start_basket_alerts(messages: DataFrame, root: str, trigger: dict | None = None) -> StreamingQuery:
+    """Alerts for abandoned baskets under ``<root>/alerts``; each micro-batch starts as soon as the last one ends."""
+    return runner.foreach_batch(messages, "basket_alerts", f"{root}/checkpoints/basket_alerts", basket_alert_handler(root),
+                                trigger=runner.AS_SOON_AS_POSSIBLE if trigger is None else trigger)

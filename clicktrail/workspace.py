@@ -41,3 +41,9 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def job_folder(spark: SparkSession, job: str, run: str | None = None) -> str:
     """A folder for one job; a fresh run id unless ``run`` names a stable one."""
     return f"{shared_root(spark)}/clicktrail/{job}/{run or uuid.uuid4().hex}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``, in whatever store it names."""
+    hadoop = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hadoop)

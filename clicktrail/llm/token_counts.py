@@ -67,16 +67,26 @@ class WordCounts(dict):
             last = word
 
 
+_counts: dict[str, WordCounts] = {}
+
+
+def word_counts(vocabulary_path: str) -> WordCounts:
+    """One set of counts for each vocabulary in each worker process, shared by its tasks."""
+    if vocabulary_path not in _counts:
+        _counts[vocabulary_path] = WordCounts(piece_scores(vocabulary_path))
+    return _counts[vocabulary_path]
+
+
 def token_counts(docs: DataFrame, vocabulary_path: str) -> DataFrame:
     """``doc_id, n_words, n_tokens`` of every row; words are runs without white space.
 
     A null or empty text has 0 of both.  Repeated rows are returned as often as they
-    occur, and other columns are ignored.  No rows are shuffled; each task keeps the
+    occur, and other columns are ignored.  No rows are shuffled; each worker process keeps the
     counts of at most ``MOST_WORDS`` words besides those of the batch at hand.
     """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = WordCounts(piece_scores(vocabulary_path))
+        counts = word_counts(vocabulary_path)
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
                 ids, texts = batch.slice(at, 1000).columns

@@ -30,9 +30,11 @@ def revenue_attribution(events: DataFrame) -> DataFrame:
     ).where("touch is not null or value is not null")
     placed = F.col("user_id").isNotNull() & F.col("t").isNotNull()
 
-    moments = rows.where(placed).groupBy("user_id", "t").agg(
-        F.min("touch").alias("touch"), F.count("value").alias("conversions"), F.sum("value").alias("revenue")
-    ).withColumn("hour", whole_spans(F.unix_micros("t"), MICROS_PER_HOUR))
+    # Rows move by (user, hour) once, which serves the grouping and the window after it.  A user's
+    # moments are nearly all different, so grouping them before the shuffle would save little.
+    hour = whole_spans(F.unix_micros("t"), MICROS_PER_HOUR)
+    moments = rows.where(placed).withColumn("hour", hour).repartition("user_id", "hour").groupBy("user_id", "hour", "t").agg(
+        F.min("touch").alias("touch"), F.count("value").alias("conversions"), F.sum("value").alias("revenue"))
     latest = F.last("touch", ignorenulls=True)
     within = moments.withColumn("within", latest.over(Window.partitionBy("user_id", "hour").orderBy("t")))
     hours = moments.groupBy("user_id", "hour").agg(

@@ -1,26 +1,23 @@
 """Removing lines that repeat an earlier line of the corpus, word for word or nearly so.
 
-Near repeats are found by their deletion neighbourhoods: a line emits hashed keys
-for all its variants with one run of words left out, and lines that share a
-variant differ only within that run.  The runs tile the line, each about an
-eighth of it, so an edit anywhere falls into one of them.  A line also
-emits the variants of a line one word shorter, which is how an inserted word is
-found.  Lines of fewer than ``LEAST_WORDS`` words must match word for word.
-
-Equal variants meet in a shuffle.  Each key carries the number of words kept and a
-second hash, so lines are linked only if the variants really agree and their
-edit distance, at most the words outside the variant, is within a quarter of the line.  Linked
-lines form groups, and of each group the earliest line stays: the first by
-document id, then by line number.
-
-Copies of a line are one line here: each task emits the variants of a line once,
-so a line found in a third of all documents adds one row for each task.
+A line is a near repeat if at most a quarter of the words of either line were
+changed, added or left out, wherever in the line that is.  The earliest lines stay,
+and a line goes only if it is that near to an earlier one that stays.  Lines of
+fewer than ``LEAST_WORDS`` words must match word for word.
+
+An edit breaks at most two pairs of neighbouring words.  With all pairs in one
+fixed order, two near lines therefore share a pair among the first 2k + 1 of each, k
+being the edits allowed.  A line emits these as keys, longest words first, since long
+words are rare.  Lines that share a key are compared: first by which words they
+hold an odd number of times, then by their edit distance.
+
+Large groups are compared with their first few lines only.  Most of a group of copies
+goes that way, and what is left is compared with more lines in each round.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -28,57 +25,28 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clicktrail.llm.components import connected_components
 from clicktrail.llm.stored import stored
 from clicktrail.sources.tables import read_table
 
 LEAST_WORDS = 8
-MOST_EDITED = 0.25
+EDITED = 4  # one word in so many
+FIRST_HEADS = 8
 MOST_SEEN = 2_000_000
 FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
 
 
-def _kept_ends(words: int) -> set[tuple[int, int]]:
-    """(words kept at the start, words kept at the end) for each run left out of a line this long."""
-    run = max(1, words // 8)
-    runs = words // run
-    return {(i * run, (runs - 1 - i) * run) for i in range(runs)}
-
-
-@cache
-def variants_of(words: int) -> tuple[np.ndarray, np.ndarray]:
-    """Kept starts and ends of all variants that a line of this many words emits."""
-    ends = sorted(_kept_ends(words) | _kept_ends(words - 1)) if words >= LEAST_WORDS else []
-    ends = [(p, s) for p, s in ends if words - p - s <= MOST_EDITED * words]  # the edit distance is at most what is left out
-    return np.array([p for p, _ in ends], np.int64), np.array([s for _, s in ends], np.int64)
-
-
-class Powers:
-    """Powers of two odd factors, grown as longer lines turn up."""
-
-    def __init__(self):
-        self.values = np.ones((1, 2), np.uint64)
-
-    def upto(self, n: int) -> np.ndarray:
-        if len(self.values) < n:
-            rows = np.tile(FACTORS, (2 * n, 1))
-            rows[0] = 1
-            self.values = np.cumprod(rows, axis=0, dtype=np.uint64)
-        return self.values[:n]
-
-
-def line_keys(words: list[bytes], powers: Powers) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit key for each variant of a line, and a check of 32 bits: a second hash over the number of words kept."""
-    starts, ends = variants_of(len(words))
-    if not len(starts):
-        return starts, starts.astype(np.int32)
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))[:, None]
-    power = powers.upto(len(words))
-    head = np.concatenate([np.zeros((1, 2), np.uint64), np.cumsum(hashes * power, axis=0, dtype=np.uint64)])
-    tail = np.concatenate([np.zeros((1, 2), np.uint64), np.cumsum(hashes[::-1] * power, axis=0, dtype=np.uint64)])
-    mixed = (head[starts] * FACTORS[::-1] ^ tail[ends]) * FACTORS + starts.astype(np.uint64)[:, None] * FACTORS[1] + ends.astype(np.uint64)[:, None]
-    mixed ^= mixed >> np.uint64(29)
-    return mixed[:, 0].view(np.int64), (mixed[:, 1] >> np.uint64(33)).astype(np.int32)
+def line_keys(words: list[bytes]) -> tuple[np.ndarray | None, str | None, np.ndarray | None]:
+    """Keys of a line, its words as one character each, and 128 bits for the words it holds an odd number of times."""
+    if len(words) < LEAST_WORDS:
+        return None, None, None
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
+    lengths = np.fromiter(map(len, words), np.uint64, len(words))
+    pairs = (hashes[:-1] * FACTORS[0] + hashes[1:] * FACTORS[1]) >> np.uint64(32)
+    longest_first = np.uint64(1 << 31) - np.minimum(lengths[:-1] + lengths[1:], 1 << 30)
+    ordered = np.sort(longest_first << np.uint64(32) | pairs)[:2 * (len(words) // EDITED) + 1]
+    text = ((hashes >> np.uint64(44)) + np.uint64(0x10000)).astype("<u4").tobytes().decode("utf-32-le")
+    odd = np.packbits((np.bincount((hashes & np.uint64(127)).astype(np.int64), minlength=128) & 1).astype(np.uint8)).view(np.int64)
+    return np.unique(ordered.astype(np.uint32)).view(np.int32), text, odd
 
 
 def _with_key(docs: DataFrame) -> DataFrame:
@@ -87,30 +55,59 @@ def _with_key(docs: DataFrame) -> DataFrame:
 
 
 def corpus_lines(docs: DataFrame) -> DataFrame:
-    """Every line with at least one word: its place, the hash of its words, and its variants' keys and checks."""
+    """Every line with at least one word: its place, the hash of its words, and what ``line_keys`` says of it."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        powers, seen = Powers(), set()
+        seen = set()
         for batch in batches:
             for at in range(0, batch.num_rows, 200):
                 rows = []
-                for doc_id, row_key, text in zip(*(c.to_pylist() for c in batch.slice(at, 200).columns)):
-                    for number, line in enumerate((text or b"").split(b"\n")):
+                for doc_id, row_key, body in zip(*(c.to_pylist() for c in batch.slice(at, 200).columns)):
+                    for number, line in enumerate((body or b"").split(b"\n")):
                         if words := line.split():
                             whole = xxhash.xxh64_intdigest(b" ".join(words)) - (1 << 63)
-                            keys = checks = None
+                            keys = text = odd = None
                             if whole not in seen:
                                 if len(seen) >= MOST_SEEN:
                                     seen.clear()
                                 seen.add(whole)
-                                keys, checks = line_keys(words, powers)
-                            rows.append((doc_id, row_key, number, whole, keys, checks))
-                kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int32())]
-                columns = zip(*rows) if rows else [()] * 6
-                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["doc_id", "row_key", "line_no", "line", "keys", "checks"])
+                                keys, text, odd = line_keys(words)
+                            rows.append((doc_id, row_key, number, whole, keys, text, odd))
+                kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.list_(pa.int32()), pa.string(), pa.list_(pa.int64())]
+                columns = zip(*rows) if rows else [()] * 8
+                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["doc_id", "row_key", "line_no", "line", "keys", "words", "odd"])
 
     return _with_key(docs.select("doc_id", "text")).select("doc_id", "_row_key", F.col("text").cast("binary")).mapInArrow(
-        run, "doc_id long, row_key long, line_no int, line long, keys array<long>, checks array<int>")
+        run, "doc_id long, row_key long, line_no int, line long, keys array<int>, words string, odd array<long>")
+
+
+def _near_lines(lines: DataFrame, firsts: DataFrame) -> DataFrame:
+    """``line, kept`` for each line to remove as a near repeat, with the first place of the line that stays."""
+    key = Window.partitionBy("key")
+    keys = lines.where("keys is not null").select("line", F.explode("keys").alias("key"))
+    shared = stored(keys.select("*", F.min("line").over(key).alias("low"), F.max("line").over(key).alias("high"))
+                    .where("low <> high").select("key", "line").distinct(), "shared-keys")
+    texts = stored(lines.where("keys is not null").select("line", "words", "odd").join(shared.select("line").distinct(), "line", "left_semi")
+                   .dropDuplicates(["line"]).join(firsts, "line"), "line-words")
+    open_lines = shared.join(texts.select("line", "first", "odd", F.length("words").alias("size")), "line")
+    heads, removed = FIRST_HEADS, None
+    while True:
+        ranked = stored(open_lines.withColumn("rank", F.row_number().over(key.orderBy("first"))), "open-lines")
+        if ranked.isEmpty():
+            return removed if removed is not None else firsts.select("line", F.col("first").alias("kept")).limit(0)
+        a, b = ranked.alias("a"), ranked.where(F.col("rank") <= heads).alias("b")
+        alike = F.expr(f"""b.rank < a.rank and abs(a.size - b.size) <= least(a.size, b.size) div {EDITED}
+            and bit_count(a.odd[0] ^ b.odd[0]) + bit_count(a.odd[1] ^ b.odd[1]) <= 2 * (least(a.size, b.size) div {EDITED})""")
+        pairs = a.join(b, (F.col("a.key") == F.col("b.key")) & alike).select(F.col("a.line").alias("line"), F.col("b.line").alias("other")).distinct()
+        others = texts.select(F.col("line").alias("other"), F.col("words").alias("other_words"), F.col("first").alias("kept"))
+        near = stored(pairs.join(texts.select("line", "words"), "line").join(others, "other").where(
+            f"levenshtein(words, other_words, int(least(length(words), length(other_words)) div {EDITED})) >= 0").select("line", "other", "kept"), "near-lines")
+        stay = ranked.groupBy("line").agg(F.max("rank").alias("rank")).where(F.col("rank") <= heads).join(near, "line", "left_anti").select("line")
+        stay = stored(stay, "lines-that-stay")
+        gone = stored(near.join(stay.withColumnRenamed("line", "other"), "other", "left_semi").groupBy("line").agg(F.min("kept").alias("kept")), "near-repeats")
+        removed = gone if removed is None else removed.union(gone)
+        open_lines = ranked.drop("rank").join(stay.union(gone.select("line")), "line", "left_anti")
+        heads *= 8
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
@@ -124,12 +121,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     lines = stored(corpus_lines(docs), "lines")
     place = F.struct("doc_id", "row_key", "line_no")
     firsts = lines.groupBy("line").agg(F.min(place).alias("first"))
-    variants = lines.where("keys is not null").select("line", F.explode(F.arrays_zip("keys", "checks")).alias("v")).select("line", "v.*")
-    lowest = F.first("line").over(Window.partitionBy("keys", "checks").orderBy("line").rowsBetween(Window.unboundedPreceding, 0))
-    links = variants.select("line", lowest.alias("other")).where("line <> other")
-    groups = connected_components(links)
-    grouped = groups.join(firsts, groups.node == firsts.line).select("line", "component", "first")
-    near = grouped.join(grouped.groupBy("component").agg(F.min("first").alias("kept")), "component").select("line", "kept")
+    near = _near_lines(lines, firsts)
     kept = firsts.join(near, "line", "left").select("line", F.coalesce("kept", "first").alias("kept"))
     return (lines.select("doc_id", "row_key", "line_no", "line").join(kept, "line").where(~place.eqNullSafe(F.col("kept")))
             .where("not (row_key = kept.row_key and line_no = kept.line_no)")

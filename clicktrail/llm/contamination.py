@@ -2,11 +2,13 @@
 
 Benchmark items and documents become templates: numbers, units and names inside
 a sentence give way to typed placeholders.  Every window of eight template words
-is hashed, and documents meet the items that share windows in a hash join.
+is hashed, and documents meet the items that share windows in a hash join.  Windows
+with names are also hashed with the names as lower-case words, since a copy may be
+in other case.
 Windows that line up at the same distance are one alignment.  It counts only if its
 slots are consistent: the same value in the item always stands for the same value
 in the document, and different values for different ones.  A document holds an
-item if consistent alignments cover at least half of the item's windows.
+item if consistent alignments cover at least half of the item's windows, in either form.
 
 Only document windows that pass a bit filter built from the benchmark reach the
 join.  The filter has a fixed size and never rejects a true match.
@@ -39,7 +41,7 @@ liters gallon gallons s sec min h hr hrs second seconds minute minutes hour hour
 dollar dollars euro euros cent cents usd eur gbp percent degrees celsius fahrenheit watt watts volt volts joule joules""".split())
 SLOTS = {kind: xxhash.xxh64_intdigest(f"<{kind}>") for kind in ("number", "unit", "name")}
 POWERS = np.cumprod(np.full(WINDOW, 0x9E3779B97F4A7C15, np.uint64), dtype=np.uint64)
-WINDOWS = "id long, position int, size int, window long, windows int, slots array<string>"
+WINDOWS = "id long, position int, size int, window long, windows int, templates int, templated boolean, slots array<string>"
 
 
 class Words(dict):
@@ -56,11 +58,11 @@ class Words(dict):
         return out
 
 
-def template(text: str, words: Words) -> np.ndarray:
-    """The template hashes of a text's words."""
+def template(text: str, words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The template hashes of a text's words, and the same with names as plain words."""
     parts = np.frombuffer(b"".join(map(words.__getitem__, text.split())), np.uint64).reshape(-1, 3)
     inside = np.append(False, parts[:-1, 2] == 0)[:len(parts)]
-    return np.where(inside, parts[:, 1], parts[:, 0])
+    return np.where(inside, parts[:, 1], parts[:, 0]), parts[:, 0]
 
 
 def windows(hashes: np.ndarray, size: int) -> np.ndarray:
@@ -91,21 +93,24 @@ def template_windows(rows: DataFrame, sizes: list[int] | None = None, bits: np.n
             for at in range(0, batch.num_rows, 500):
                 out = []
                 for row_id, text in zip(*(c.to_pylist() for c in batch.slice(at, 500).columns)):
-                    hashes, values = template(text or "", words), None
+                    (hashes, plain), values = template(text or "", words), None
+                    named = not np.array_equal(hashes, plain)
                     for size in sizes or [min(WINDOW, max(LEAST_WORDS, len(hashes)))]:
                         found = windows(hashes, size)
-                        known = found != 0
-                        if bits is not None:
-                            place = found % np.uint64(FILTER_BITS)
-                            known &= bits[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1) == 1
-                        for i in np.flatnonzero(known).tolist():
-                            if values is None:
-                                values = [EDGES.sub("", w).lower() for w in text.split() if words[w]]
-                            own = [values[k] for k in range(i, i + size) if int(hashes[k]) in slots]
-                            out.append((row_id, i, size, int(found[i]) - (1 << 63), int((found != 0).sum()), own))
-                kinds = [pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int32(), pa.list_(pa.string())]
-                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out) if out else [()] * 6, kinds)],
-                                                 ["id", "position", "size", "window", "windows", "slots"])
+                        cased = windows(plain, size) if named else found
+                        templates, either = int((found != 0).sum()), int(((found != 0) | (cased != 0)).sum())
+                        for form, own_hashes, known in ((found, hashes, found != 0), (cased, plain, (cased != 0) & (cased != found))):
+                            if bits is not None:
+                                place = form % np.uint64(FILTER_BITS)
+                                known &= bits[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1) == 1
+                            for i in np.flatnonzero(known).tolist():
+                                if values is None:
+                                    values = [EDGES.sub("", w).lower() for w in text.split() if words[w]]
+                                own = [values[k] for k in range(i, i + size) if int(own_hashes[k]) in slots]
+                                out.append((row_id, i, size, int(form[i]) - (1 << 63), either, templates, bool(found[i]), own))
+                kinds = [pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int32(), pa.int32(), pa.bool_(), pa.list_(pa.string())]
+                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out) if out else [()] * 8, kinds)],
+                                                 ["id", "position", "size", "window", "windows", "templates", "templated", "slots"])
 
     return rows.mapInArrow(run, WINDOWS)
 
@@ -132,14 +137,16 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, least_coverage: float =
     bits = _filter_bits(items)
     found = template_windows(docs.select("doc_id", "text"), sizes or [WINDOW], bits)
     met = found.select(F.col("id").alias("doc_id"), F.col("position").alias("at"), "window", F.col("slots").alias("doc_slots")).join(
-        items.select(F.col("id").alias("item_id"), "position", "window", "windows", "slots"), "window")
+        items.select(F.col("id").alias("item_id"), "position", "window", "windows", "templates", "templated", "slots"), "window")
     pairs = F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("slots", "doc_slots"))))
-    aligned = met.groupBy("doc_id", "item_id", "windows", (F.col("at") - F.col("position")).alias("shift")).agg(
-        F.collect_set("position").alias("positions"), pairs.alias("pairs"))
+    item = ["doc_id", "item_id", "windows", "templates"]
+    aligned = met.groupBy(*item, (F.col("at") - F.col("position")).alias("shift")).agg(
+        F.collect_set(F.struct("position", "templated")).alias("positions"), pairs.alias("pairs"))
     consistent = aligned.where("size(pairs) = size(array_distinct(pairs.slots)) and size(pairs) = size(array_distinct(pairs.doc_slots))")
-    covered = consistent.select("doc_id", "item_id", "windows", F.explode("positions").alias("position")).groupBy("doc_id", "item_id", "windows").agg(
-        F.countDistinct("position").alias("n"))
-    return covered.select("doc_id", "item_id", (F.col("n") / F.col("windows")).alias("coverage")).where(F.col("coverage") >= least_coverage)
+    covered = consistent.select(*item, F.explode("positions").alias("p")).groupBy(*item).agg(
+        F.countDistinct("p.position").alias("n"), F.countDistinct(F.when(F.col("p.templated"), F.col("p.position"))).alias("n_templates"))
+    coverage = F.greatest(F.col("n") / F.col("windows"), F.try_divide("n_templates", "templates"))
+    return covered.select("doc_id", "item_id", coverage.alias("coverage")).where(F.col("coverage") >= least_coverage)
 
 
 def without_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

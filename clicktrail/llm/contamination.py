@@ -4,7 +4,8 @@ Benchmark items and documents become templates: numbers, units and names inside
 a sentence give way to typed placeholders.  Every window of eight template words
 is hashed, and documents meet the items that share windows in a hash join.  Windows
 with names are also hashed with the names as lower-case words, since a copy may be
-in other case.
+in other case.  Where most words are slots, the words themselves are
+hashed, so that such passages are found word for word but not by chance.
 Windows that line up at the same distance are one alignment.  It counts only if its
 slots are consistent: the same value in the item always stands for the same value
 in the document, and different values for different ones.  A document holds an
@@ -45,7 +46,7 @@ WINDOWS = "id long, position int, size int, window long, windows int, templates
 
 
 class Words(dict):
-    """For each word: its template hash at the start of a sentence and inside one, and whether it ends a sentence."""
+    """For each word: its template hash at the start of a sentence and inside one, whether it ends a sentence, and its own hash."""
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= MOST_WORDS:
@@ -54,19 +55,19 @@ class Words(dict):
         low = core.lower()
         first = SLOTS["number"] if NUMBER.fullmatch(low) else SLOTS["unit"] if low in UNITS else xxhash.xxh64_intdigest(low)
         inside = SLOTS["name"] if core[:1].isupper() and first not in SLOTS.values() else first
-        out = self[word] = np.array([first, inside, word[-1] in ".!?:"], np.uint64).tobytes() if core else b""
+        out = self[word] = np.array([first, inside, word[-1] in ".!?:", xxhash.xxh64_intdigest(low, 1)], np.uint64).tobytes() if core else b""
         return out
 
 
-def template(text: str, words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """The template hashes of a text's words, and the same with names as plain words."""
-    parts = np.frombuffer(b"".join(map(words.__getitem__, text.split())), np.uint64).reshape(-1, 3)
+def template(text: str, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The template hashes of a text's words, the same with names as plain words, and the hashes of the words themselves."""
+    parts = np.frombuffer(b"".join(map(words.__getitem__, text.split())), np.uint64).reshape(-1, 4)
     inside = np.append(False, parts[:-1, 2] == 0)[:len(parts)]
-    return np.where(inside, parts[:, 1], parts[:, 0]), parts[:, 0]
+    return np.where(inside, parts[:, 1], parts[:, 0]), parts[:, 0], parts[:, 3]
 
 
-def windows(hashes: np.ndarray, size: int) -> np.ndarray:
-    """A hash for each window of ``size`` template words; 0 where most of them are slots."""
+def windows(hashes: np.ndarray, size: int, literal: np.ndarray | None = None) -> np.ndarray:
+    """A hash for each window of ``size`` template words; where most of them are slots, that of the ``literal`` words or 0."""
     n = len(hashes) - size + 1
     if n <= 0:
         return np.empty(0, np.uint64)
@@ -75,7 +76,9 @@ def windows(hashes: np.ndarray, size: int) -> np.ndarray:
         out += hashes[i:i + n] * POWERS[i]
     out ^= out >> np.uint64(31)
     slots = np.append(0, np.cumsum(np.isin(hashes, np.array(list(SLOTS.values()), np.uint64))))
-    out[2 * (slots[size:] - slots[:n]) > size] = 0
+    heavy = 2 * (slots[size:] - slots[:n]) > size
+    if heavy.any():
+        out[heavy] = 0 if literal is None else windows(literal, size)[heavy]
     return out
 
 
@@ -93,11 +96,11 @@ def template_windows(rows: DataFrame, sizes: list[int] | None = None, bits: np.n
             for at in range(0, batch.num_rows, 500):
                 out = []
                 for row_id, text in zip(*(c.to_pylist() for c in batch.slice(at, 500).columns)):
-                    (hashes, plain), values = template(text or "", words), None
+                    (hashes, plain, literal), values = template(text or "", words), None
                     named = not np.array_equal(hashes, plain)
                     for size in sizes or [min(WINDOW, max(LEAST_WORDS, len(hashes)))]:
                         found = windows(hashes, size)
-                        cased = windows(plain, size) if named else found
+                        cased = windows(plain, size, literal) if named or not found.all() else found
                         templates, either = int((found != 0).sum()), int(((found != 0) | (cased != 0)).sum())
                         for form, own_hashes, known in ((found, hashes, found != 0), (cased, plain, (cased != 0) & (cased != found))):
                             if bits is not None:

@@ -153,9 +153,13 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, least_coverage: float =
 
 
 def without_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without the documents that hold a benchmark item; all columns are kept."""
-    found = contaminated(docs, benchmark).select(F.col("doc_id").alias("_found")).distinct()
-    return docs.join(found, docs.doc_id.eqNullSafe(F.col("_found")), "left_anti")
+    """``docs`` without the documents that hold a benchmark item; all columns are kept.
+
+    Rows without a ``doc_id`` are told apart by their text.
+    """
+    key = F.xxhash64("doc_id", F.when(F.col("doc_id").isNull(), F.col("text")))
+    found = contaminated(docs.select(key.alias("doc_id"), "text"), benchmark).select(F.col("doc_id").alias("_found")).distinct()
+    return docs.join(found, key == F.col("_found"), "left_anti")
 
 
 def corpus_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:

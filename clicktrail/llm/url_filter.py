@@ -4,7 +4,8 @@ A rule names a host (its subdomains included) and the start of a path; the
 longest rule that fits decides.  Pages with a rule also serve as labelled examples for the
 rest.  The paths of each host form a tree of templates: numbers and other ids
 become placeholders, and where a node has very many different children they
-become one wildcard.  Top-level branches of a host merge when rules say the same of
+become one wildcard.  Children with labelled pages join it only if there are several,
+so that a rule for one of them says nothing of the rest.  Top-level branches of a host merge when rules say the same of
 them and their subpaths are distributed alike, by a chi-square test against all
 such branches together.  A template is rejected when the blocked share of its
 labelled pages, smoothed towards the share among all labelled pages, is high.
@@ -25,6 +26,7 @@ from clicktrail.llm.stored import stored
 from clicktrail.sources.tables import read_table
 
 MOST_CHILDREN = 32
+LEAST_LABELLED = 8
 LEVELS = 3
 SMOOTHING = 4.0
 REJECT_AT = 0.8
@@ -63,15 +65,20 @@ def _templates(shapes: DataFrame) -> DataFrame:
     """``shapes`` (host, shape, n, ...) with ``branch``, the top-level segment, and ``below``, the rest as a template."""
     now = shapes.withColumn("parts", F.split(F.regexp_replace("shape", "^/", ""), "/")).withColumn("below", F.lit(""))
     now = now.withColumn("branch", F.element_at("parts", 1))
+    has_label = F.col("blocked") + F.col("allowed") > 0
+    labelled = lambda child: F.approx_count_distinct(F.when(has_label, child)).alias("labelled")
+    stands_alone = has_label & (F.col("labelled") < LEAST_LABELLED)
     for level in range(2, LEVELS + 2):
         here = F.try_element_at("parts", F.lit(level))
-        children = now.groupBy("host", "branch", "below").agg(F.approx_count_distinct(here).alias("children"))
-        step = F.when(here.isNull(), "").when(F.col("children") > MOST_CHILDREN, "/*").otherwise(F.concat(F.lit("/"), here))
-        now = now.join(children, ["host", "branch", "below"]).withColumn("below", F.concat("below", step)).drop("children")
+        children = now.groupBy("host", "branch", "below").agg(F.approx_count_distinct(here).alias("children"), labelled(here))
+        step = F.when(here.isNull(), "").when((F.col("children") > MOST_CHILDREN) & ~stands_alone, "/*").otherwise(F.concat(F.lit("/"), here))
+        now = now.join(children, ["host", "branch", "below"]).withColumn("below", F.concat("below", step)).drop("children", "labelled")
     deeper = F.size("parts") > LEVELS + 1
     top = now.groupBy("host").agg(F.approx_count_distinct("branch").alias("branches"))
-    return now.withColumn("below", F.concat("below", F.when(deeper, "/**").otherwise(""))).join(top, "host").withColumn(
-        "branch", F.when(F.col("branches") > MOST_CHILDREN, F.regexp_replace("branch", r"^[^.]*", "*")).otherwise(F.col("branch"))).drop("parts", "branches")
+    now = now.withColumn("below", F.concat("below", F.when(deeper, "/**").otherwise(""))).withColumn("wide", F.regexp_replace("branch", r"^[^.]*", "*"))
+    known = now.groupBy("host", "wide", "below").agg(labelled(F.col("branch")))
+    return now.join(top, "host").join(known, ["host", "wide", "below"]).withColumn(
+        "branch", F.when((F.col("branches") > MOST_CHILDREN) & ~stands_alone, F.col("wide")).otherwise(F.col("branch"))).drop("parts", "branches", "wide", "labelled")
 
 
 def _merged(templates: DataFrame) -> DataFrame:

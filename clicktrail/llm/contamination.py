@@ -12,7 +12,7 @@ in the document, and different values for different ones.  A document holds an
 item if consistent alignments cover at least half of the item's windows, in either form.
 
 Only document windows that pass a bit filter built from the benchmark reach the
-join.  The filter has a fixed size and never rejects a true match.
+join.  The filter grows with the benchmark and never rejects a true match.
 """
 
 from __future__ import annotations
@@ -30,9 +30,15 @@ from clicktrail.llm.stored import stored
 from clicktrail.sources.tables import read_table
 
 WINDOW = 8
+#: Shorter items are searched for word for word, down to ``LEAST_SHORT`` words; what is shorter still is in every text.
 LEAST_WORDS = 5
+LEAST_SHORT = 3
 LEAST_COVERAGE = 0.5
+#: Template windows that have to match before their share alone decides.
+LEAST_TEMPLATES = 3
+#: Size of the bit filter, and the bits it has for each benchmark window if those are more.
 FILTER_BITS = 1 << 23
+WINDOW_BITS = 64
 MOST_WORDS = 500_000
 EDGES = re.compile(r"^[\W_]+|[\W_]+$")
 NUMBER = re.compile(r"\d[\d.,:/]*\w{0,2}")
@@ -66,27 +72,31 @@ def template(text: str, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarra
     return np.where(inside, parts[:, 1], parts[:, 0]), parts[:, 0], parts[:, 3]
 
 
-def windows(hashes: np.ndarray, size: int, literal: np.ndarray | None = None) -> np.ndarray:
-    """A hash for each window of ``size`` template words; where most of them are slots, that of the ``literal`` words or 0."""
-    n = len(hashes) - size + 1
-    if n <= 0:
-        return np.empty(0, np.uint64)
+def rolled(hashes: np.ndarray, size: int) -> np.ndarray:
+    """A hash for each window of ``size`` words."""
+    n = max(0, len(hashes) - size + 1)
     out = np.full(n, size, np.uint64)
-    for i in range(size):
+    for i in range(size if n else 0):
         out += hashes[i:i + n] * POWERS[i]
-    out ^= out >> np.uint64(31)
+    return out ^ out >> np.uint64(31)
+
+
+def windows(hashes: np.ndarray, size: int, literal: np.ndarray | None = None) -> np.ndarray:
+    """A hash for each window of ``size`` template words; if it is short or mostly slots, that of the ``literal`` words or 0."""
+    out = rolled(hashes, size)
+    if not len(out):
+        return out
     slots = np.append(0, np.cumsum(np.isin(hashes, np.array(list(SLOTS.values()), np.uint64))))
-    heavy = 2 * (slots[size:] - slots[:n]) > size
-    if heavy.any():
-        out[heavy] = 0 if literal is None else windows(literal, size)[heavy]
+    plain = (2 * (slots[size:] - slots[:len(out)]) > size) | (size < LEAST_WORDS)
+    if plain.any():
+        out[plain] = 0 if literal is None else rolled(literal, size)[plain]
     return out
 
 
 def template_windows(rows: DataFrame, sizes: list[int] | None = None, bits: np.ndarray | None = None) -> DataFrame:
     """The windows of each row of ``rows`` (an id and a text), with the values that stand in their slots.
 
-    Without ``sizes`` a text shorter than a window is one window of its own length,
-    and one of fewer than ``LEAST_WORDS`` words says too little to be searched for.
+    Without ``sizes`` a text shorter than a window is one window of its own length.
     With ``bits`` only windows that pass the filter are returned.
     """
 
@@ -98,13 +108,13 @@ def template_windows(rows: DataFrame, sizes: list[int] | None = None, bits: np.n
                 for row_id, text in zip(*(c.to_pylist() for c in batch.slice(at, 500).columns)):
                     (hashes, plain, literal), values = template(text or "", words), None
                     named = not np.array_equal(hashes, plain)
-                    for size in sizes or [min(WINDOW, max(LEAST_WORDS, len(hashes)))]:
+                    for size in sizes or [min(WINDOW, max(LEAST_SHORT, len(hashes)))]:
                         found = windows(hashes, size)
                         cased = windows(plain, size, literal) if named or not found.all() else found
                         templates, either = int((found != 0).sum()), int(((found != 0) | (cased != 0)).sum())
                         for form, own_hashes, known in ((found, hashes, found != 0), (cased, plain, (cased != 0) & (cased != found))):
                             if bits is not None:
-                                place = form % np.uint64(FILTER_BITS)
+                                place = form % np.uint64(64 * len(bits))
                                 known &= bits[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1) == 1
                             for i in np.flatnonzero(known).tolist():
                                 if values is None:
@@ -119,12 +129,13 @@ def template_windows(rows: DataFrame, sizes: list[int] | None = None, bits: np.n
 
 
 def _filter_bits(known: DataFrame) -> np.ndarray:
-    """One bit for each window hash modulo the filter's size, gathered as at most ``FILTER_BITS / 64`` numbers."""
-    place = F.col("window").bitwiseAND(F.lit(FILTER_BITS - 1))
+    """One bit for each window hash modulo the filter's size, a power of two that grows with the benchmark."""
+    size = max(FILTER_BITS, 1 << (WINDOW_BITS * known.count()).bit_length())
+    place = F.col("window").bitwiseAND(F.lit(size - 1))
     rows = known.select(F.shiftright(place, 6).alias("word"), F.expr("shiftleft(1L, cast(window & 63 as int))").alias("bit"))
-    bits = np.zeros(FILTER_BITS // 64, np.int64)
-    for r in rows.groupBy("word").agg(F.bit_or("bit").alias("bits")).collect():
-        bits[r.word] = r.bits
+    words = rows.groupBy("word").agg(F.bit_or("bit").alias("bits")).toPandas()
+    bits = np.zeros(size // 64, np.int64)
+    bits[words.word.to_numpy(np.int64)] = words.bits.to_numpy(np.int64)
     return bits.view(np.uint64)
 
 
@@ -148,18 +159,18 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, least_coverage: float =
     consistent = aligned.where("size(pairs) = size(array_distinct(pairs.slots)) and size(pairs) = size(array_distinct(pairs.doc_slots))")
     covered = consistent.select(*item, F.explode("positions").alias("p")).groupBy(*item).agg(
         F.countDistinct("p.position").alias("n"), F.countDistinct(F.when(F.col("p.templated"), F.col("p.position"))).alias("n_templates"))
-    coverage = F.greatest(F.col("n") / F.col("windows"), F.try_divide("n_templates", "templates"))
+    coverage = F.greatest(F.col("n") / F.col("windows"), F.when(F.col("n_templates") >= LEAST_TEMPLATES, F.try_divide("n_templates", "templates")))
     return covered.select("doc_id", "item_id", coverage.alias("coverage")).where(F.col("coverage") >= least_coverage)
 
 
 def without_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without the documents that hold a benchmark item; all columns are kept.
+    """``docs`` without the rows that hold a benchmark item; all columns are kept, whatever their names.
 
-    Rows without a ``doc_id`` are told apart by their text.
+    Rows are told apart by id and text together.
     """
-    key = F.xxhash64("doc_id", F.when(F.col("doc_id").isNull(), F.col("text")))
-    found = contaminated(docs.select(key.alias("doc_id"), "text"), benchmark).select(F.col("doc_id").alias("_found")).distinct()
-    return docs.join(found, key == F.col("_found"), "left_anti")
+    key = F.xxhash64("doc_id", "text")
+    found = contaminated(docs.select(key.alias("doc_id"), "text"), benchmark).select(F.col("doc_id").alias("row_key")).distinct()
+    return docs.select(key.alias("row_key"), F.struct("*").alias("row")).join(found, "row_key", "left_anti").select("row.*")
 
 
 def corpus_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:

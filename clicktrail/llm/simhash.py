@@ -156,12 +156,16 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
 def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
     """``docs`` with one document of each near-duplicate group: the one with the smallest id.
 
-    Rows that repeat a kept ``doc_id`` are reduced to one, and all columns are returned.
-    Documents without an id cannot be told apart by it and are kept as they are.
+    Rows are told apart by id and text together: rows that repeat both are reduced to one, and
+    different texts under one id are different documents.  A document without an id stays only if its group has none with an id.
+    All columns are returned, whatever their names.
     """
-    kept = near_duplicates(docs).where("doc_id = component_id").select(F.col("doc_id").alias("kept_doc_id")).distinct()
-    known = docs.where("doc_id is not null").join(kept, F.col("doc_id") == F.col("kept_doc_id"), "left_semi")
-    return known.dropDuplicates(["doc_id"]).unionByName(docs.where("doc_id is null"))
+    key = F.xxhash64("doc_id", "text")
+    near = near_duplicates(docs.select(key.alias("doc_id"), "text")).select(F.col("doc_id").alias("row_key"), F.col("component_id").alias("group"))
+    first = F.min_by("row_key", F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("row_key")
+    kept = near.join(docs.select("doc_id", key.alias("row_key")).distinct(), "row_key").groupBy("group").agg(first).select("row_key")
+    rows = docs.select(key.alias("row_key"), F.struct("*").alias("row"))
+    return rows.join(kept, "row_key", "left_semi").dropDuplicates(["row_key"]).select("row.*")
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -38,9 +38,13 @@ def page_rank(
     tolerance: float = 1e-12,
     max_iterations: int = 2000,
     steps_per_check: int = 10,
+    pages: DataFrame | None = None,
 ) -> DataFrame:
     """PageRank over weighted page-to-page moves.
 
+    ``pages`` (one column) names pages that count as well where no move leads to or from them,
+    such as those seen only in one-page sessions.
+
     The ranks solve rank(p) = (1-d)/V + d * (sum over a->p of rank(a) w(a,p)/out(a)
     + dangling/V), the rank mass of pages without out-edges spread evenly.
     With that uniform spreading, the ranks equal the solution of
@@ -65,6 +69,7 @@ def page_rank(
     nodes = (
         weighted.select(F.col("src").alias("page"))
         .union(weighted.select(F.col("dst").alias("page")))
+        .union(pages if pages is not None else weighted.select("src").limit(0))
         .distinct()
         .checkpoint()
     )
@@ -97,8 +102,8 @@ def page_rank(
         done += steps_per_check
         stats = x.agg(F.max(F.abs(F.col("x") - F.col("old"))).alias("delta"), F.sum("x").alias("mass")).first()
         x = x.select("page", "x")
-        mass = stats["mass"] + base * lonely
-        if stats["delta"] / mass <= tolerance:
+        mass = (stats["mass"] or 0.0) + base * lonely
+        if (stats["delta"] or 0.0) / mass <= tolerance:
             break
     else:
         raise RuntimeError(f"PageRank did not converge to {tolerance} within {max_iterations} steps")

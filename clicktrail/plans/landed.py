@@ -183,8 +183,10 @@ def next_page_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def page_rank_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """PageRank of pages over the weighted transition graph."""
-    return graph.page_rank(sessions.page_transitions(click_events(spark, tables_dir)))
+    """PageRank of all pages seen in sessions, over the weighted transition graph."""
+    events = click_events(spark, tables_dir)
+    pages = events.where("session_id is not null and page_url is not null").select("page_url").distinct()
+    return graph.page_rank(sessions.page_transitions(events), pages=pages)
 
 
 def dedupe_landed_events(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ CASES = [
     (b'{"user_id": "\xff\xfe"}', "undecodable"),
     (b'{"timestamp": "2025-06-03T10:00:00", "user_id": "u"', "undecodable"),
     (b"", "undecodable"),
+    (b'{"timestamp": "2025-06-03T10:00:00", "user_id": "a\tb"}', "undecodable"),
     (b"[1, 2]", "undecodable"),
     (b'{"timestamp": "2025-06-03T10:00:00", "duration_seconds": "45"}', "bad_type"),
     (b'{"timestamp": "2025-06-03T10:00:00", "duration_seconds": 12.5}', "bad_type"),

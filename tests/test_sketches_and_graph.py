@@ -5,8 +5,10 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 
-from clicktrail.operators import graph, sessions
+from clicktrail.functions.time import event_time
+from clicktrail.operators import graph
 from clicktrail.plans import landed
+from clicktrail.sources.tables import click_events
 
 
 def test_duration_quantiles_within_rank_error(spark, sf_dir, duck):
@@ -41,8 +43,7 @@ def test_top_pages_bounds(spark, sf_dir, duck):
         assert abs(est - exact[page]) <= 0.001 * total
 
 
-def _power_iteration(edges, damping=0.85, tol=1e-12):
-    nodes = sorted({a for a, _ in edges} | {b for _, b in edges})
+def _power_iteration(edges, nodes, damping=0.85, tol=1e-12):
     v = len(nodes)
     out = defaultdict(float)
     for (a, _), w in edges.items():
@@ -59,14 +60,22 @@ def _power_iteration(edges, damping=0.85, tol=1e-12):
             return rank
 
 
-def test_page_rank_matches_power_iteration(spark, small_dir):
-    from clicktrail.sources.tables import click_events
-
-    transitions = sessions.page_transitions(click_events(spark, small_dir))
-    edges = {(r["from_page"], r["to_page"]): float(r["transitions"]) for r in transitions.collect()}
-    want = _power_iteration(edges)
-    got = {r["page_url"]: r["rank"] for r in graph.page_rank(transitions).collect()}
-    assert got.keys() == want.keys()
+def test_page_rank_matches_power_iteration(spark, small_dir, tmp_path):
+    """Nodes and moves come from the events, with made-up one-page sessions beside them."""
+    lone = spark.createDataFrame([("s1", "/seen-alone"), ("s2", "/seen-alone"), ("s3", None), (None, "/no-session")], "session_id string, page_url string")
+    events = click_events(spark, small_dir).unionByName(lone.selectExpr("*", "timestamp'2025-06-03 10:00:00' AS processing_time"), allowMissingColumns=True)
+    events.write.parquet(f"{tmp_path}/click_events.parquet")
+    visits = defaultdict(list)
+    for r in events.where("session_id is not null and page_url is not null").select("session_id", event_time("timestamp").alias("at"), "page_url").collect():
+        visits[r["session_id"]].append((r["at"] is not None, r["at"], r["page_url"]))
+    edges = defaultdict(float)
+    for visit in visits.values():
+        pages = [p for *_, p in sorted(visit, key=lambda e: (e[0], str(e[1]), e[2]))]
+        for move in zip(pages, pages[1:]):
+            edges[move] += 1
+    want = _power_iteration(edges, {p for visit in visits.values() for *_, p in visit})
+    got = {r["page_url"]: r["rank"] for r in landed.page_rank_transitions(spark, str(tmp_path)).collect()}
+    assert "/seen-alone" in got and got.keys() == want.keys()
     assert all(abs(got[p] - want[p]) < 1e-9 for p in want)
     assert abs(sum(got.values()) - 1.0) < 1e-9
 

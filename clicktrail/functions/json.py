@@ -38,16 +38,15 @@ def payload_decodes(raw: Column | str) -> Column:
 def text_decodes(text: Column | str) -> Column:
     """True when the text holds one JSON object."""
     t = _col(text)
-    # Spark's parser stops at the end of the first object.  Put inside another
-    # object, text that goes on after its own object changes the members around
-    # it.  The member after it is named by the text's hash, which no text can hold itself.
+    strict = F.from_json(t, "_corrupt_record string", {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    # Spark's parser stops at the end of the first object.  Nothing can follow it if
+    # the only closing brace ends the text.  Any other text is put inside another object,
+    # where what goes on after its own object changes the members around it.  The member
+    # after it is named by the text's hash, which no text can hold itself.
     mark = F.xxhash64(t).cast("string")
     around = F.json_object_keys(F.concat(F.lit('{"v":'), t, F.lit(',"'), mark, F.lit('":1}')))
-    alone = (t.startswith("{") | t.rlike(r"^\s*\{")) & (around == F.array(F.lit("v"), mark))
-    # That parse also takes single-quoted names and control characters inside strings.
-    strict = F.from_json(t, "_corrupt_record string", {"allowSingleQuotes": "false"})
-    lenient = t.contains("'") | t.rlike(r"[\x00-\x1f]")
-    return F.coalesce(alone & F.when(lenient, strict["_corrupt_record"].isNull()).otherwise(F.lit(True)), F.lit(False))
+    alone = F.when(F.instr(t, "}") == F.length(t), F.lit(True)).otherwise(around == F.array(F.lit("v"), mark))
+    return F.coalesce((t.startswith("{") | t.rlike(r"^\s*\{")) & strict["_corrupt_record"].isNull() & alone, F.lit(False))
 
 
 def _fix_number(parsed: Column, text: Column, name: str, dtype: T.DataType) -> Column:

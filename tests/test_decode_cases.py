@@ -35,7 +35,7 @@ def test_decoding(spark):
 
 def test_only_one_whole_object_decodes(spark):
     # Made-up payloads: text after the object, two objects, single quotes, and values that are no objects.
-    bad = ['{"page_url": "/"} more', '{"page_url": "/"}{"page_url": "/a"}', '{"page_url": "/"}, "x": 1', "{'page_url': '/'}", '{"a": 1},"end":1} garbage', '{"page_url": "/\t"}', '{"page_url": "/"', "5", "[1]", ""]
+    bad = ['{"page_url": "/"} more', '{"page_url": "/"}{"page_url": "/a"}', '{"page_url": "/"}, "x": 1', "{'page_url': '/'}", '{"a": 1},"end":1} garbage', '{"page_url": "/\t"}', '{"page_url": "/"', "5", "[1]", "", " ", '{"a": NaN}', None]
     good = ['{"page_url": "/"}', ' \n{"page_url": "it\'s, \'so\'"}\t', "{}", '{"page_url": "}{"}', '{"a": 1, "a": 2, "b": "x, \'y"}', '{"a": 1,\n"b": "x"}\r']
     df = spark.createDataFrame([(t,) for t in bad + good], "t string")
     assert [r[0] for r in df.select(text_decodes("t")).collect()] == [False] * len(bad) + [True] * len(good)

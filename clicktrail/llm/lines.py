@@ -215,7 +215,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     """
     lines = stored(corpus_lines(docs), "lines")
     place = F.struct("doc_id", "row_key", "line_no")
-    firsts = lines.groupBy("line").agg(F.min(place).alias("first"))
+    firsts = stored(lines.groupBy("line").agg(F.min(place).alias("first")), "first-places")
     near = _near_lines(docs, lines, firsts)
     kept = firsts.join(near, "line", "left").select("line", F.coalesce("kept", "first").alias("kept"))
     return (lines.select("doc_id", "row_key", "line_no", "line").join(kept, "line").where(~place.eqNullSafe(F.col("kept")))

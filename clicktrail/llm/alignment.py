@@ -36,7 +36,9 @@ from clicktrail.sources.tables import read_table
 BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
 WIDE_SPACE = re.compile(r"^ | $| \s|\s ")
 MOST_WORDS = 400_000
-MOST_CHARACTERS = 60_000_000
+MOST_CHARACTERS = 20_000_000
+#: Words encoded in one call.
+TOGETHER = 200
 COUNTS = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
 
 
@@ -77,7 +79,7 @@ class AlignedWords(dict):
     A word stands for itself after a space, as both tokenizers see it.
     """
 
-    def __init__(self, a_path: str, b_path: str):
+    def __init__(self, a_path: str, b_path: str, with_texts: bool = True):
         super().__init__()
         self.a = Tokenizer.from_file(a_path)
         self.a.encode_special_tokens = True
@@ -90,6 +92,9 @@ class AlignedWords(dict):
         b_tokens = [(i, self.b.id_to_piece(i)) for i in range(self.b.get_piece_size())]
         self.b_bytes = [bytes([int(t[3:-1], 16)]) if self.b.is_byte(i) else t.replace("▁", " ").encode() for i, t in b_tokens]
         self.a_sizes, self.b_sizes = (np.array([len(t) for t in table]) for table in (self.a_bytes, self.b_bytes))
+        #: Each id as text, followed by the mark that its place asks for: inside a side, at its end, at the end of a group.
+        self.written = [[f"{i}{mark}".encode() for i in range(max(len(self.a_bytes), len(self.b_bytes)))] for mark in (",", "|", ";")]
+        self.with_texts = with_texts
         self.forget()
 
     def forget(self) -> None:
@@ -123,46 +128,72 @@ class AlignedWords(dict):
         words, self.new = self.new, []
         if not words:
             return
-        # The first tokenizer is called with one thread's worth of work at a time.
-        a = [e.ids for e in self.a.encode_batch_fast([" " + w for w in words], add_special_tokens=False)]
-        b = self.b.encode(words, num_threads=1)
-        sound = np.array([b"".join(map(self.a_bytes.__getitem__, x)) == b"".join(map(self.b_bytes.__getitem__, y)) == b" " + w.encode()
-                          for x, y, w in zip(a, b, words)])
-        a, b = ([ids if ok else [] for ids, ok in zip(side, sound)] for side in (a, b))
-        sizes = np.array([[len(x), len(y)] for x, y in zip(a, b)], np.int64)
-        a_ids, b_ids = (np.fromiter((i for ids in side for i in ids), np.int64, n) for side, n in zip((a, b), sizes.sum(0)))
+        numbers = {True: [], False: []}  # words that begin or end with white space would run into their neighbours
+        for number, word in enumerate(words):
+            numbers[not (word[:1].isspace() or word[-1:].isspace() or not word)].append(number)
+        parts = [numbers[True][i:i + TOGETHER] for i in range(0, len(numbers[True]), TOGETHER)] + [[n] for n in numbers[False]]
+        encoded, order = [], []
+        while parts:
+            part = parts.pop()
+            a, b, covered = self._encoded(" ".join([words[n] for n in part]))
+            if len(part) > 1 and not covered:
+                parts += [[n] for n in part]
+            else:
+                encoded.append((a, b) if covered else (a[:0], b[:0]))
+                order += [(n, covered) for n in part]
+        place, sound = np.array(order, np.int64).reshape(-1, 2).T
+        a_ids, b_ids = (np.concatenate(side) for side in zip(*encoded))
         a_ends, b_ends = np.cumsum(self.a_sizes[a_ids]), np.cumsum(self.b_sizes[b_ids])
         a_group, b_group = groups(a_ends, b_ends)
         last_a, last_b = np.append(np.diff(a_group) != 0, True)[:len(a_ids)], np.append(np.diff(b_group) != 0, True)[:len(b_ids)]
-        word_of = np.repeat(np.arange(len(words)), sizes[:, 0])
-        self.links = np.concatenate([self.links, a_ids[last_a] << 32 | b_ids[last_b]])
-        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(np.bincount(word_of[last_a], minlength=len(words)))])
-        self.tokens, self.sound = np.concatenate([self.tokens, sizes]), np.concatenate([self.sound, sound])
 
-        order = np.argsort(np.concatenate([2 * a_group, 2 * b_group + 1]), kind="stable")
-        marks = np.concatenate([np.where(last_a, "|", ","), np.where(last_b, ";", ",")])[order].tolist()
-        written = [f"{i}{mark}" for i, mark in zip(np.concatenate([a_ids, b_ids])[order].tolist(), marks)]
-        ends = np.append(0, np.cumsum(sizes.sum(1))).tolist()
-        self.texts += ["".join(written[i:j]).encode() for i, j in zip(ends, ends[1:])]
-        self.characters += sum(map(len, words)) + len(order) * 6
-
-    def sums(self, known: Links) -> np.ndarray:
-        """``COUNTS`` of every word that is in the corpus."""
-        n = np.diff(self.ends)
-        at = np.searchsorted(known.pairs, self.links)
-        totals = np.stack([np.append(0, np.cumsum(np.append(v, 0)[at]))[self.ends] for v in (known.best, known.counts)], 1)
-        return np.concatenate([self.tokens, np.stack([n, n], 1), np.diff(totals, axis=0)], 1)
-
-
-_words: dict[tuple[str, str], AlignedWords] = {}
-
-
-def _aligned_words(a_path: str, b_path: str) -> AlignedWords:
-    """One table for each pair of tokenizers in each worker process, shared by its tasks."""
+        sizes = np.fromiter((len(words[n].encode()) + 1 for n in place), np.int64, len(place)) * sound
+        word_ends = np.cumsum(sizes)
+        stops = np.stack([np.searchsorted(e, word_ends, "right") for e in (a_ends, b_ends, a_ends[last_a])])
+        starts = np.concatenate([np.zeros((3, 1), np.int64), stops[:, :-1]], 1)
+        back = np.argsort(place)
+        counts = (stops - starts)[:, back]
+        self.links = np.concatenate([self.links, _slices(a_ids[last_a] << 32 | b_ids[last_b], starts[2][back], counts[2])])
+        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(counts[2])])
+        self.tokens, self.sound = np.concatenate([self.tokens, counts[:2].T]), np.concatenate([self.sound, sound[back] == 1])
+        self.characters += int(sizes.sum())
+        if self.with_texts:
+            mixed = np.argsort(np.concatenate([2 * a_group, 2 * b_group + 1]), kind="stable")
+            marks = np.concatenate([np.where(last_a, 1, 0), np.where(last_b, 2, 0)])[mixed].tolist()
+            written = [self.written[mark][i] for i, mark in zip(np.concatenate([a_ids, b_ids])[mixed].tolist(), marks)]
+            cuts = np.stack([starts[0] + starts[1], stops[0] + stops[1]])[:, back].tolist()
+            self.texts += [b"".join(written[i:j]) for i, j in zip(*cuts)]
+
+    def _encoded(self, text: str) -> tuple[np.ndarray, np.ndarray, bool]:
+        """Both token sequences of a text, and whether they cover the same bytes."""
+        a, b = self.a.encode(" " + text, add_special_tokens=False).ids, self.b.encode(text)
+        covered = b"".join(map(self.a_bytes.__getitem__, a)) == b"".join(map(self.b_bytes.__getitem__, b)) == b" " + text.encode()
+        return np.array(a, np.int64), np.array(b, np.int64), covered
+
+    def sums(self, known: Links, first: int = 0) -> np.ndarray:
+        """``COUNTS`` of every word from number ``first`` on, if it is in the corpus."""
+        ends = self.ends[first:] - self.ends[first]
+        n = np.diff(ends)
+        at = np.searchsorted(known.pairs, self.links[self.ends[first]:])
+        totals = np.stack([np.append(0, np.cumsum(np.append(v, 0)[at]))[ends] for v in (known.best, known.counts)], 1)
+        return np.concatenate([self.tokens[first:], np.stack([n, n], 1), np.diff(totals, axis=0)], 1)
+
+
+def _slices(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The slices of ``values`` one after the other."""
+    return values[np.repeat(starts - np.append(0, np.cumsum(sizes)[:-1]), sizes) + np.arange(sizes.sum())]
+
+
+_words: dict[tuple[str, str, bool], AlignedWords] = {}
+
+
+def _aligned_words(a_path: str, b_path: str, with_texts: bool) -> AlignedWords:
+    """One table in each worker process, shared by the tasks of a step."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on every core
-    if (a_path, b_path) not in _words:
-        _words[a_path, b_path] = AlignedWords(a_path, b_path)
-    return _words[a_path, b_path]
+    if (a_path, b_path, with_texts) not in _words:
+        _words.clear()
+        _words[a_path, b_path, with_texts] = AlignedWords(a_path, b_path, with_texts)
+    return _words[a_path, b_path, with_texts]
 
 
 def _word_numbers(texts: list[str | None], words: AlignedWords) -> list[np.ndarray]:
@@ -183,7 +214,7 @@ def corpus_links(docs: DataFrame, a_path: str, b_path: str) -> DataFrame:
         return pa.RecordBatch.from_arrays([pa.array(pairs[used]), pa.array(links[used])], ["pair", "links"])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = _aligned_words(a_path, b_path)
+        words = _aligned_words(a_path, b_path, False)
         seen = np.zeros(0, np.int64)
         for batch in batches:
             for at in range(0, batch.num_rows, 200):
@@ -221,14 +252,13 @@ def token_alignment(docs: DataFrame, a_path: str, b_path: str) -> DataFrame:
     known = Links(pairs, counts, (counts == highest[pairs & 0xFFFFFFFF]).astype(np.int64))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = _aligned_words(a_path, b_path)
+        words = _aligned_words(a_path, b_path, True)
         sums = words.sums(known)
         for batch in batches:
             for at in range(0, batch.num_rows, 200):
                 ids, texts = batch.slice(at, 200).columns
                 numbers = _word_numbers(texts.to_pylist(), words)
-                if len(sums) < len(words):
-                    sums = words.sums(known)
+                sums = np.concatenate([sums, words.sums(known, len(sums))])
                 totals = np.array([sums[n].sum(0) for n in numbers])
                 hashes = [hashlib.sha256(b"".join(map(words.texts.__getitem__, n.tolist()))[:-1]).hexdigest() if len(n) else "" for n in numbers]
                 yield pa.RecordBatch.from_arrays([ids, *(pa.array(c) for c in totals.T), pa.array(hashes)], ["doc_id", *COUNTS, "groups_sha256"])

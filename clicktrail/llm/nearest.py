@@ -9,8 +9,9 @@ queries the true neighbours are found by comparing with every vector, and visits
 widen until that share of them lies in the leaves visited.
 
 Equal vectors are one vector with its smallest ids, so copies neither fill a leaf nor
-repeat a search.  Leaves and the queries that visit them are cut into blocks, and every
-pair of blocks is compared in a group of its own.
+repeat a search.  A region of the tree is what lies under one child of the root.  Regions and the
+queries that visit them are cut into blocks.  Every pair of blocks is a group of its own, in which a
+query is compared with the leaves it visits and keeps its nearest rows only.
 """
 
 from __future__ import annotations
@@ -35,7 +36,7 @@ TRIAL_QUERIES = 200
 BRANCHES = 8
 #: A leaf holds about twice the square root of the number of vectors, and at least so many of the sample.
 LEAF_SAMPLE = 25
-BLOCK = 4096
+BLOCK = 16_384
 QUERY_EVERY = 100
 
 
@@ -58,6 +59,17 @@ class Tree:
                 waiting += [(child, rows[nearest == i]) for i, child in enumerate(self.children[at])]
         return self.leaf[node]
 
+    def regions(self) -> np.ndarray:
+        """For each leaf, the child of the root that it lies under."""
+        out = np.zeros(int(self.leaf.max()) + 1, np.int64)
+        waiting = [(child, i) for i, child in enumerate(self.children[0])]
+        while waiting:
+            node, region = waiting.pop()
+            waiting += [(child, region) for child in self.children[node]]
+            if not self.children[node]:
+                out[self.leaf[node]] = region
+        return out
+
     def visits(self, vector: np.ndarray, most: int) -> list[int]:
         """The first ``most`` leaves on a best-bin-first walk."""
         away = _squares(vector[None], self.centres)[0].tolist()
@@ -117,7 +129,7 @@ def _matrix(vectors: Iterable, size: int) -> np.ndarray:
     return out
 
 
-def _closest(queries: np.ndarray, vectors: np.ndarray, copies: np.ndarray, wanted: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def _closest(queries: np.ndarray, vectors: np.ndarray, wanted: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For each query the vectors that may hold its ``wanted`` nearest rows, with their exact distances."""
     rough = _squares(queries, vectors)
     last = min(wanted, len(vectors)) - 1
@@ -175,25 +187,39 @@ def nearest_neighbours(rows: DataFrame, queries: DataFrame, neighbours: int = NE
                 leaves = [tree.visits(v, most) for v in _matrix(part["embedding"].to_pylist(), size)]
                 yield pa.RecordBatch.from_arrays([part["vector"], part["embedding"], pa.array(leaves, pa.list_(pa.int64()))], ["vector", "embedding", "leaves"])
 
+    region = F.element_at(F.array(*map(F.lit, tree.regions().tolist())), F.col("leaf").cast("int") + 1)
     visiting = searched.select("vector", "embedding").mapInArrow(visits, "vector long, embedding array<double>, leaves array<long>").select(
-        F.col("vector").alias("query"), "embedding", F.explode("leaves").alias("leaf"))
-    # The tree bounds the number of leaves, so their sizes are a small table.
-    here = placed.groupBy("leaf").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    there = visiting.groupBy("leaf").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("query_blocks"))
-    blocks = stored(here.join(there, "leaf"), "leaf-blocks")
+        F.col("vector").alias("query"), "embedding", F.explode("leaves").alias("leaf")).groupBy("query", "embedding", region.alias("region")).agg(F.collect_list("leaf").alias("leaves"))
+    # The tree bounds the number of regions, so their sizes are a small table.
+    placed = placed.withColumn("region", region)
+    here = placed.groupBy("region").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    there = visiting.groupBy("region").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("query_blocks"))
+    blocks = stored(here.join(there, "region"), "region-blocks")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
     one_of = lambda key, n: F.pmod(F.xxhash64(key, F.lit(1)), F.col(n)).cast("int")
-    group = ["leaf", "block", "query_block"]
-    left = visiting.join(blocks, "leaf").withColumn("query_block", one_of("query", "query_blocks")).select("query", "embedding", "leaf", "query_block", every("blocks").alias("block"))
-    right = placed.join(blocks, "leaf").withColumn("block", one_of("vector", "blocks")).select("vector", "embedding", "ids", "leaf", "block", every("query_blocks").alias("query_block"))
+    group = ["region", "block", "query_block"]
+    left = visiting.join(blocks, "region").withColumn("query_block", one_of("query", "query_blocks")).select("query", "embedding", "leaves", "region", "query_block", every("blocks").alias("block"))
+    right = placed.join(blocks, "region").withColumn("block", one_of("vector", "blocks")).select("vector", "embedding", "ids", "leaf", "region", "block", every("query_blocks").alias("query_block"))
 
     def compare(asking: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
-        out = []
-        if len(asking) and len(held):
-            a, b = _matrix(asking.embedding, size), _matrix(held.embedding, size)
-            for i, near, away in _closest(a, b, held.ids.to_numpy(), wanted):
-                out.append(pd.DataFrame({"query": asking["query"].iloc[i], "score": away, "ids": held.ids.to_numpy()[near]}))
-        return pd.concat(out) if out else pd.DataFrame({"query": pd.Series(dtype="int64"), "score": pd.Series(dtype="float64"), "ids": []})
+        a, b, ids = _matrix(asking.embedding, size), _matrix(held.embedding, size), held.ids.to_numpy()
+        number, query = asking["query"].to_numpy(np.int64), []
+        score, row = [], []
+        owner = np.repeat(np.arange(len(asking)), [len(x) for x in asking.leaves])
+        visited = np.concatenate([*asking.leaves, np.empty(0, np.int64)])
+        for leaf, rows in held.groupby("leaf").indices.items():
+            who = owner[visited == leaf]
+            for i, near, away in _closest(a[who], b[rows], wanted) if len(who) else []:
+                query.append(np.full(len(near), who[i]))
+                score.append(away)
+                row.append(rows[near])
+        if not query:
+            return pd.DataFrame({"query": number[:0], "score": np.empty(0), "ids": ids[:0]})
+        query, score, row = map(np.concatenate, (query, score, row))
+        order = np.lexsort((np.array([x[0] for x in ids[row]]), score, query))
+        rank = np.arange(len(order)) - np.searchsorted(query[order], query[order])
+        best = order[rank < wanted]
+        return pd.DataFrame({"query": number[query[best]], "score": score[best], "ids": ids[row[best]]})
 
     met = left.groupBy(*group).cogroup(right.groupBy(*group)).applyInPandas(compare, "query long, score double, ids array<long>")
     found = _best(met, wanted).withColumnRenamed("query", "vector")
@@ -215,7 +241,7 @@ def _visits_needed(tree: Tree, placed: DataFrame, searched: DataFrame, size: int
             for at in range(0, batch.num_rows, BLOCK):
                 part = batch.slice(at, BLOCK)
                 vectors, leaf = _matrix(part["embedding"].to_pylist(), size), part["leaf"].to_numpy()
-                found = [(i, s, [k]) for i, near, away in _closest(queries, vectors, leaf, neighbours + 1) for s, k in zip(away.tolist(), leaf[near].tolist())]
+                found = [(i, s, [k]) for i, near, away in _closest(queries, vectors, neighbours + 1) for s, k in zip(away.tolist(), leaf[near].tolist())]
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*found), (pa.int64(), pa.float64(), pa.list_(pa.int64())))], ["query", "score", "ids"])
 
     true = _best(placed.select("embedding", "leaf").mapInArrow(nearest, "query long, score double, ids array<long>"), neighbours + 1).where("score > 0").collect()

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktrail.functions.time import event_time, utc_date
 from clicktrail.schema import EVENT_FIELDS, LANDED_FIELDS
+from clicktrail.workspace import path_exists
 
 
 def write_by_event_date(events: DataFrame, path: str) -> None:
@@ -55,10 +55,7 @@ def merge_event_history(spark: SparkSession, sources: list[DataFrame], target: s
     """
     union = reduce(DataFrame.unionByName, [s.select(*EVENT_FIELDS) for s in sources])
     fresh = union.groupBy(*EVENT_FIELDS).agg(F.count(F.lit(1)).alias("copies"))
-    try:
-        stored = spark.read.parquet(target)
-    except AnalysisException:
-        stored = None
+    stored = spark.read.parquet(target) if path_exists(spark, target) else None
     if stored is not None:
         fresh = fresh.join(stored, _same_event(fresh, stored) & (stored["copies"] >= fresh["copies"]), "left_anti")
     fresh.write.mode("append").parquet(target)

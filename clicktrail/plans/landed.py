@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clicktrail.operators import attribution, conversion, events, graph, quality, recommendations, sessions, sketches, traffic, users
+from clicktrail.operators import (attribution, audiences, conversion, events, graph, quality, recommendations, sessions, sketches, traffic,
+                                  users)
 from clicktrail.sources.tables import click_events
 
 
@@ -202,3 +203,13 @@ def revenue_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
 def items_viewed_together(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each shop item, the ten other items seen in most of the same sessions."""
     return recommendations.items_viewed_together(click_events(spark, tables_dir))
+
+
+def referrer_audience_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visitors that any two referrers share, and those that only one of them brought."""
+    return audiences.referrer_audience_overlap(click_events(spark, tables_dir))
+
+
+def peak_visitors_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most visitors on the site at once on each date, and when."""
+    return audiences.peak_visitors_per_day(sessions.gap_sessions(click_events(spark, tables_dir)))

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktrail.operators import conversion, daily_runs, reports, storage, traffic
+from clicktrail.operators import audiences, conversion, daily_runs, reports, storage, traffic
 from clicktrail.sources import messages as msg
 from clicktrail.sources.tables import click_events, click_messages
 from clicktrail.streaming import runner
@@ -85,3 +85,10 @@ def daily_report_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     for day in daily_runs.landing_days(events):
         daily_runs.run_landing_day(events, day, table)
     return daily_runs.reported_by_run(spark, table)
+
+
+def date_range_audience(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct visitors and dwell-time percentiles of every date range, from newly stored daily summaries."""
+    folder = job_folder(spark, "daily-audiences")
+    audiences.refresh_daily_audiences(click_events(spark, tables_dir), folder)
+    return audiences.audience_between(spark, folder)

@@ -2,7 +2,8 @@
 
 Terms are the words of a text and their first letters, hashed into a fixed number
 of buckets.  Labelled documents show which buckets are tied to toxic texts
-beyond chance.  Over those the model learns a weight for each bucket and a short
+beyond chance; the most frequent others join them, since a term can matter only next to another, and are
+held closer to zero.  Over these the model learns a weight for each bucket and a short
 vector whose products weigh pairs, so that an insult next to the mention of a
 group can count for more than the two apart.
 
@@ -34,6 +35,10 @@ MAX_TERMS = 1024
 #: A likelihood ratio this high is beyond chance even among all buckets.
 LEAST_RATIO = 30.0
 FACTORS = 4
+#: How strongly weights are drawn to zero: those of terms tied to toxic texts, and those of merely frequent terms.
+#: The second was chosen by cross-validation over labelled documents that are not held out.
+TIED_DECAY = 1e-7
+FREQUENT_DECAY = 1e-2
 
 
 def term_buckets(word: str) -> set[int]:
@@ -79,8 +84,8 @@ class FactorizationMachine:
 
 
 def train(rows: list[np.ndarray], toxic: np.ndarray, terms: dict[int, int], steps: int = 300, rate: float = 0.05,
-          decay: float = 1e-4, seed: int = 7) -> FactorizationMachine:
-    """Fit by Adam on the whole sample; ``rows`` hold the places of each document's terms."""
+          decay: np.ndarray | float = TIED_DECAY, seed: int = 7) -> FactorizationMachine:
+    """Fit by Adam on the whole sample; ``rows`` hold the places of each document's terms, ``decay`` may differ by term."""
     n, size = len(rows), len(terms)
     base = (toxic.sum() + 0.5) / (n + 5)
     x = np.zeros((n, size), np.float32)
@@ -98,7 +103,7 @@ def train(rows: list[np.ndarray], toxic: np.ndarray, terms: dict[int, int], step
         slope = np.zeros_like(first)
         slope[:size, 0] = pull
         slope[:size, 1:] = x.T @ (error[:, None] * sums) - pull[:, None] * v
-        slope[:size] += decay * values / size
+        slope[:size] += np.broadcast_to(decay, size)[:, None] * values
         slope[size, 0] = error.sum()
         first = 0.9 * first + 0.1 * slope
         second = 0.999 * second + 0.001 * slope ** 2
@@ -138,11 +143,13 @@ def fit(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_ROWS, max_terms:
     cells = [("hit", f"k * {bad}D / {n or 1}"), ("k - hit", f"k * {n - bad}D / {n or 1}"),
              (f"{bad} - hit", f"({n} - k) * {bad}D / {n or 1}"), (f"{n - bad} - k + hit", f"({n} - k) * {n - bad}D / {n or 1}")]
     ratio = F.expr("2 * (" + " + ".join(f"if(({o}) > 0, ({o}) * ln(({o}) / ({e})), 0)" for o, e in cells) + ")")
-    chosen = [r.term for r in counts.withColumn("ratio", ratio).where(f"ratio >= {LEAST_RATIO}").orderBy(F.desc("ratio"), "term").limit(max_terms).collect()]
+    tied = F.when(ratio >= LEAST_RATIO, ratio).alias("tied")
+    picked = counts.select("term", "k", tied).orderBy(F.desc("tied"), F.desc("k"), "term").limit(max_terms).collect()
+    chosen, decay = [r.term for r in picked], np.array([FREQUENT_DECAY if r.tied is None else TIED_DECAY for r in picked])
     terms = {t: i for i, t in enumerate(chosen)}
     known = F.array(*map(F.lit, chosen)).cast("array<int>")
     data = rows.select("toxic", F.array_intersect("terms", known).alias("terms")).collect()
-    return train([np.array([terms[t] for t in r.terms], np.int64) for r in data], np.array([r.toxic for r in data], np.float32), terms)
+    return train([np.array([terms[t] for t in r.terms], np.int64) for r in data], np.array([r.toxic for r in data], np.float32), terms, decay=decay)
 
 
 def scores(docs: DataFrame, model: FactorizationMachine) -> DataFrame:

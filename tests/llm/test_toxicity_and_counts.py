@@ -4,6 +4,7 @@ import os
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from clicktrail.llm import token_counts, toxicity
 
@@ -69,3 +70,24 @@ def test_trie_counts_match_plain_search(spark):
     got = sorted((r.doc_id or 0, r.n_words, r.n_tokens) for r in token_counts.token_counts(docs, path).collect())
     assert got == [(0, 2, counts["the"] + counts["there"]), (1, len(words), sum(counts[w] for w in words)), (2, 0, 0), (2, 0, 0)]
     assert token_counts.token_counts(docs.limit(0), path).count() == 0
+
+
+def test_a_pair_alone_can_tell_the_label(spark):
+    """Made-up texts that are toxic if exactly one of two words is there: neither word says anything by itself."""
+    rng = random.Random(1)
+    rows = []
+    for i in range(1500):
+        one, two = rng.random() < 0.5, rng.random() < 0.5
+        rows.append((i, " ".join([f"w{rng.randrange(300)}" for _ in range(12)] + ["apple"] * one + ["pear"] * two), int(one != two)))
+    df = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit(df.select("doc_id", "text"), df.select("doc_id", "toxic"))
+    unseen = toxicity.scores(df, model).join(df.select("doc_id", "toxic"), "doc_id").where(toxicity.held_out(F.col("doc_id")))
+    assert unseen.where("(score >= 0.5) <> (toxic = 1)").count() <= 0.02 * unseen.count()
+
+
+def test_scores_are_sums_over_all_pairs():
+    rng = np.random.default_rng(2)
+    model = toxicity.FactorizationMachine({}, 0.3, rng.normal(size=6), rng.normal(size=(6, 4)))
+    for found in ([], [1], [0, 2, 5], [0, 1, 2, 3, 4, 5]):
+        z = 0.3 + sum(model.weights[i] for i in found) + sum(model.vectors[i] @ model.vectors[k] for i in found for k in found if i < k)
+        assert abs(model.score(np.array(found, np.int64)) - 1 / (1 + np.exp(-z))) < 1e-9

@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from clicktrail.functions.text import utf8_text
-from clicktrail.streaming import runner, windows
-from clicktrail.streaming.baskets import basket_alert_handler
+from clicktrail.streaming import baskets, ingest, runner, windows
 
 # Refresh interval of each live report.
 REPORT_TRIGGERS = {
@@ -78,6 +77,16 @@ def start_raw_monitor(messages: DataFrame, trigger: dict | None = None) -> Strea
 
 
 def start_basket_alerts(messages: DataFrame, root: str, trigger: dict | None = None) -> StreamingQuery:
-    """Alerts for abandoned baskets under ``<root>/alerts``; each micro-batch starts as soon as the last one ends."""
-    return runner.foreach_batch(messages, "basket_alerts", f"{root}/checkpoints/basket_alerts", basket_alert_handler(root),
+    """Keep the visits behind abandoned-basket alerts current under ``<root>/visits``; read the alerts with ``baskets.current_alerts``.
+
+    Each micro-batch writes only the visits that it changed, and the next one starts as soon as it ends.
+    """
+    return runner.foreach_batch(baskets.basket_states(messages), "basket_alerts", f"{root}/checkpoints/basket_alerts",
+                                ingest.upsert_handler(f"{root}/visits", baskets.VISIT), mode="update",
                                 trigger=runner.AS_SOON_AS_POSSIBLE if trigger is None else trigger)
+
+
+def start_basket_matches(messages: DataFrame, root: str, trigger: dict | None = None) -> StreamingQuery:
+    """Append each basket view matched with a purchase to ``<root>/matches``, once, as soon as both records have arrived."""
+    return runner.append_to_table(baskets.basket_purchase_matches(messages), "basket_matches", f"{root}/matches",
+                                  f"{root}/checkpoints/basket_matches", trigger=runner.AS_SOON_AS_POSSIBLE if trigger is None else trigger)

@@ -8,8 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clicktrail.operators import (attribution, audiences, conversion, events, graph, quality, recommendations, sessions, sketches, traffic,
-                                  users)
+from clicktrail.operators import (attribution, audiences, conversion, events, graph, paths, quality, recommendations, sessions, sketches,
+                                  traffic, users)
 from clicktrail.sources.tables import click_events
 
 
@@ -200,6 +200,16 @@ def revenue_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     return attribution.revenue_attribution(click_events(spark, tables_dir))
 
 
+def referrer_removal_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Buying visitors that the shop would lose without each referrer, over all referrers on their way."""
+    return attribution.referrer_removal_value(click_events(spark, tables_dir))
+
+
+def frequent_page_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Paths that at least one percent of sessions take, with other pages in between or not."""
+    return paths.frequent_page_paths(click_events(spark, tables_dir))
+
+
 def items_viewed_together(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each shop item, the ten other items seen in most of the same sessions."""
     return recommendations.items_viewed_together(click_events(spark, tables_dir))

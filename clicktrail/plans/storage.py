@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktrail.operators import audiences, conversion, daily_runs, reports, storage, traffic
+from clicktrail.operators import audiences, conversion, daily_runs, forecast, reports, storage, traffic
 from clicktrail.sources import messages as msg
 from clicktrail.sources.tables import click_events, click_messages
 from clicktrail.streaming import runner
@@ -92,3 +92,8 @@ def date_range_audience(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = job_folder(spark, "daily-audiences")
     audiences.refresh_daily_audiences(click_events(spark, tables_dir), folder)
     return audiences.audience_between(spark, folder)
+
+
+def purchase_forecast(spark: SparkSession, tables_dir: str, cutoff: dt.datetime = dt.datetime(2025, 6, 23)) -> DataFrame:
+    """Chance of a purchase after a visit's first three page views, for visits since ``cutoff``, by a stored model of those before."""
+    return forecast.purchase_forecast(click_events(spark, tables_dir), f"{job_folder(spark, 'purchase_forecast')}/model", cutoff)

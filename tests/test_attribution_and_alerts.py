@@ -65,6 +65,22 @@ def test_running_a_landing_day_again_changes_nothing(spark, small_dir, tmp_path)
     assert {r.date: (r.events, r.active_users) for r in daily_runs.current_report(spark, table).collect()} == newest
 
 
+def test_a_run_rewrites_only_the_dates_it_touches(spark, tmp_path):
+    # Made-up rows: the second landing day brings a late event for one of two dates.
+    rows = [("2025-06-02T10:00:00", "a", 1.0, dt.datetime(2025, 6, 3, 1)), ("2025-06-03T00:30:00", "a", None, dt.datetime(2025, 6, 3, 1)),
+            ("2025-06-03T10:00:00", "b", 2.0, dt.datetime(2025, 6, 4, 1)), ("no time", "b", 2.0, dt.datetime(2025, 6, 5, 1))]
+    events = spark.createDataFrame(rows, "timestamp string, user_id string, conversion_value double, processing_time timestamp")
+    table = str(tmp_path / "daily")
+    files = lambda date: sorted(os.listdir(f"{table}/report/date={date}"))
+    daily_runs.run_landing_day(events, dt.date(2025, 6, 3), table)
+    second, third = files("2025-06-02"), files("2025-06-03")
+    for day in (4, 5):
+        daily_runs.run_landing_day(events, dt.date(2025, 6, day), table)
+    assert files("2025-06-02") == second and files("2025-06-03") != third
+    assert sorted(tuple(r) for r in daily_runs.current_report(spark, table).collect()) == [
+        (dt.date(2025, 6, 2), 1, 1, 1.0), (dt.date(2025, 6, 3), 2, 2, 2.0)]
+
+
 def expected_alerts(records):
     opened, bought = {}, defaultdict(list)
     for r in records:

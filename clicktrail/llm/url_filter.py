@@ -3,12 +3,14 @@
 A rule names a host (its subdomains included) and the start of a path; the
 longest rule that fits decides.  Pages with a rule also serve as labelled examples for the
 rest.  The paths of each host form a tree of templates: numbers and other ids
-become placeholders, and where a node has very many different children they
-become one wildcard.  Children with labelled pages join it only if there are several,
-so that a rule for one of them says nothing of the rest.  Top-level branches of a host merge when rules say the same of
-them and their subpaths are distributed alike, by a chi-square test against all
-such branches together.  A template is rejected when the blocked share of its
-labelled pages, smoothed towards the share among all labelled pages, is high.
+become placeholders, and so does every segment that few pages share at its place: one
+stays only if at least the square root of their number has it, which leaves few of them at any size.
+
+Top-level branches of a host merge where most of their pages have the same subpath and all their
+subpaths are distributed alike, by a chi-square test against the merged branch.  A template with labelled pages
+of its own is judged by the blocked share of all its pages, smoothed towards that of its merged branch.  One
+without any is judged by the merged branch alone, in which every branch has one vote: several
+must be blocked before their likes are, however many pages one of them has.
 
 Everything runs on counts of (host, path shape), not on pages, so a host with a
 third of all pages is only as large as its number of different shapes.
@@ -25,9 +27,6 @@ from pyspark.sql import functions as F
 from clicktrail.llm.stored import stored
 from clicktrail.sources.tables import read_table
 
-MOST_CHILDREN = 32
-LEAST_LABELLED = 8
-LEVELS = 3
 SMOOTHING = 4.0
 REJECT_AT = 0.8
 
@@ -62,38 +61,35 @@ def path_shape(path: Column) -> Column:
 
 
 def _templates(shapes: DataFrame) -> DataFrame:
-    """``shapes`` (host, shape, n, ...) with ``branch``, the top-level segment, and ``below``, the rest as a template."""
-    now = shapes.withColumn("parts", F.split(F.regexp_replace("shape", "^/", ""), "/")).withColumn("below", F.lit(""))
-    now = now.withColumn("branch", F.element_at("parts", 1))
-    has_label = F.col("blocked") + F.col("allowed") > 0
-    labelled = lambda child: F.approx_count_distinct(F.when(has_label, child)).alias("labelled")
-    stands_alone = has_label & (F.col("labelled") < LEAST_LABELLED)
-    for level in range(2, LEVELS + 2):
-        here = F.try_element_at("parts", F.lit(level))
-        children = now.groupBy("host", "branch", "below").agg(F.approx_count_distinct(here).alias("children"), labelled(here))
-        step = F.when(here.isNull(), "").when((F.col("children") > MOST_CHILDREN) & ~stands_alone, "/*").otherwise(F.concat(F.lit("/"), here))
-        now = now.join(children, ["host", "branch", "below"]).withColumn("below", F.concat("below", step)).drop("children", "labelled")
-    deeper = F.size("parts") > LEVELS + 1
-    top = now.groupBy("host").agg(F.approx_count_distinct("branch").alias("branches"))
-    now = now.withColumn("below", F.concat("below", F.when(deeper, "/**").otherwise(""))).withColumn("wide", F.regexp_replace("branch", r"^[^.]*", "*"))
-    known = now.groupBy("host", "wide", "below").agg(labelled(F.col("branch")))
-    return now.join(top, "host").join(known, ["host", "wide", "below"]).withColumn(
-        "branch", F.when((F.col("branches") > MOST_CHILDREN) & ~stands_alone, F.col("wide")).otherwise(F.col("branch"))).drop("parts", "branches", "wide", "labelled")
-
-
-def _merged(templates: DataFrame) -> DataFrame:
-    """``templates`` with ``branch`` a wildcard where branches of a host are statistically alike."""
-    said = F.when(F.sum("blocked") > F.sum("allowed"), "block").when(F.sum("allowed") > 0, "allow").otherwise("none")
-    branches = templates.groupBy("host", "branch").agg(said.alias("said"), F.sum("n").alias("in_branch"))
-    cells = templates.groupBy("host", "branch", "below").agg(F.sum("n").alias("seen")).join(branches, ["host", "branch"])
-    pool = cells.groupBy("host", "said", "below").agg(F.sum("seen").alias("pooled"))
-    totals = pool.groupBy("host", "said").agg(F.sum("pooled").alias("total"), (F.count("*") - 1).alias("freedom"))
+    """``shapes`` (id, host, shape, ...) with ``branch``, the top-level segment, and ``below``, the rest as a template."""
+    split = shapes.select("id", "host", "n", F.split(F.regexp_replace("shape", "^/", ""), "/").alias("parts"))
+    segments = split.select("id", "host", "n", F.size("parts").alias("depth"), F.posexplode("parts").alias("place", "segment")).where("place > 0")
+    place = ["host", "depth", "place"]
+    seen = segments.groupBy(*place, "segment").agg(F.sum("n").alias("pages"))
+    common = seen.join(seen.groupBy(*place).agg(F.sum("pages").alias("all")), place).where(F.col("pages") >= F.sqrt("all"))
+    steps = segments.join(common.select(*place, "segment", F.col("segment").alias("kept")), [*place, "segment"], "left")
+    in_order = F.array_sort(F.collect_list(F.struct("place", F.coalesce("kept", F.lit("*")).alias("step"))))
+    below = steps.groupBy("id").agg(F.concat(F.lit("/"), F.array_join(in_order["step"], "/")).alias("below"))
+    return shapes.withColumn("branch", F.substring_index(F.regexp_replace("shape", "^/", ""), "/", 1)).join(below, "id", "left").fillna("", ["below"])
+
+
+def _judged(templates: DataFrame, prior: float) -> DataFrame:
+    """``host, branch, below, merged, purity`` for every template; ``merged`` names the branches that its own is like."""
+    cells = templates.groupBy("host", "branch", "below").agg(*[F.sum(c).alias(c) for c in ("n", "blocked", "allowed")])
+    branches = cells.groupBy("host", "branch").agg(F.sum("n").alias("in_branch"), F.max_by("below", F.struct("n", "below")).alias("main"))
+    cells = stored(cells.join(branches, ["host", "branch"]), "path-branches")
+    pool = cells.groupBy("host", "main", "below").agg(F.sum("n").alias("pooled"))
+    totals = pool.groupBy("host", "main").agg(F.sum("pooled").alias("total"), (F.count("*") - 1).alias("freedom"))
     share = F.col("pooled") / F.col("total")
-    chi_square = F.sum(F.col("seen") ** 2 / (F.col("in_branch") * share)) - F.first("in_branch")
-    alike = (cells.join(pool, ["host", "said", "below"]).join(totals, ["host", "said"]).groupBy("host", "branch", "said")
+    chi_square = F.sum(F.col("n") ** 2 / (F.col("in_branch") * share)) - F.first("in_branch")
+    alike = (cells.join(pool, ["host", "main", "below"]).join(totals, ["host", "main"]).groupBy("host", "branch")
              .agg((chi_square <= F.first("freedom") + 3 * F.sqrt(2 * F.first("freedom")) + 1e-6).alias("alike")))
-    name = F.when(F.col("alike"), F.concat(F.lit("*:"), F.col("said"))).otherwise(F.col("branch"))
-    return templates.join(alike, ["host", "branch"]).withColumn("branch", name).drop("alike", "said")
+    named = cells.join(alike, ["host", "branch"]).withColumn("merged", F.when(F.col("alike"), F.concat(F.lit("*"), "main")).otherwise(F.col("branch")))
+    votes = named.groupBy("host", "merged", "below").agg(
+        ((F.sum(F.col("blocked") / F.col("n")) + SMOOTHING * prior) / (F.count("*") + SMOOTHING)).alias("likes"))
+    own = (F.col("blocked") + SMOOTHING * F.col("likes")) / (F.col("n") + SMOOTHING)
+    return named.join(votes, ["host", "merged", "below"]).select(
+        "host", "branch", "below", "merged", F.when(F.col("blocked") + F.col("allowed") > 0, own).otherwise(F.col("likes")).alias("purity"))
 
 
 def judged_urls(pages: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
@@ -101,21 +97,20 @@ def judged_urls(pages: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
 
     ``verdict`` is that of the rule named in ``rule``; without one it is ``block`` if the
     page's template is rejected, else ``allow``.  ``purity`` is the smoothed blocked
-    share of the template.  Null addresses and those without a host are judged
+    share that decides on the template.  Null addresses and those without a host are judged
     like any others, repeated rows are all returned, and other columns are ignored.
     """
     host, path = url_parts(F.col("url"))
     urls = pages.select("page_id", host.alias("host"), path.alias("path"))
     urls = urls.withColumn("fit", fitting_rule(F.col("host"), F.col("path"), rules)).withColumn("shape", path_shape(F.col("path")))
     count_of = lambda verdict: F.count(F.when(F.col("fit.verdict") == verdict, 1))
-    shapes = stored(urls.groupBy("host", "shape").agg(
-        F.count("*").alias("n"), count_of("block").alias("blocked"), count_of("allow").alias("allowed")), "path-shapes")
-    overall = shapes.agg(F.sum("blocked"), F.sum("allowed")).first()
-    prior = (overall[0] or 0) / max(1, (overall[0] or 0) + (overall[1] or 0))
-    known = stored(_merged(stored(_templates(shapes), "path-templates")), "merged-templates")
-    purity = (F.sum("blocked") + SMOOTHING * min(prior, 0.5)) / (F.sum("blocked") + F.sum("allowed") + SMOOTHING)
-    judged = known.groupBy("host", "branch", "below").agg(purity.alias("purity"))
-    by_shape = known.join(judged, ["host", "branch", "below"]).select("host", "shape", F.concat(F.lit("/"), "branch", "below").alias("template"), "purity")
+    shapes = stored(urls.groupBy("host", "shape").agg(F.count("*").alias("n"), count_of("block").alias("blocked"), count_of("allow").alias("allowed"))
+                    .withColumn("id", F.monotonically_increasing_id()), "path-shapes")
+    blocked, allowed = shapes.agg(F.sum("blocked"), F.sum("allowed")).first()
+    prior = min(0.5, (blocked or 0) / max(1, (blocked or 0) + (allowed or 0)))
+    templates = stored(_templates(shapes), "path-templates")
+    by_shape = templates.join(stored(_judged(templates, prior), "judged-templates"), ["host", "branch", "below"]).select(
+        "host", "shape", F.concat(F.lit("/"), "branch", "below").alias("template"), "purity")
     learned = F.when(F.col("purity") >= REJECT_AT, "block").otherwise("allow")
     return urls.join(by_shape, ["host", "shape"], "left").select(
         "page_id", "host", "path", "fit.rule", F.coalesce("fit.verdict", learned).alias("verdict"), "template", "purity")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clicktrail.functions.json import payload_text
 from clicktrail.functions.time import whole_spans
 from clicktrail.streaming.ingest import current_rows
 from clicktrail.streaming.windows import TS, decode_stream
@@ -18,6 +19,20 @@ def _bought() -> Column:
     return F.col("conversion_value") > 0
 
 
+# Decoding takes most of the time, and few records open the basket or buy.  The text tells which ones may:
+# it holds the page or the amount as they are, unless an escape sequence hides some of it.
+ESCAPED_ASCII = r"\\(?!u(?!00[0-7]))"
+
+
+def _may_open(basket_page: str) -> Column:
+    text = payload_text("value")
+    return text.contains(basket_page) | text.rlike(ESCAPED_ASCII if basket_page.isascii() else r"\\")
+
+
+def _may_buy() -> Column:
+    return payload_text("value").rlike(r'"conversion_value"\s*:\s*[0.]*[1-9]|' + ESCAPED_ASCII)
+
+
 def basket_states(records: DataFrame, basket_page: str = BASKET_PAGE) -> DataFrame:
     """Per visit: its last look at the basket and the times of its purchases; one row without a visit holds the latest broker time.
 
@@ -59,17 +74,19 @@ def basket_purchase_matches(records: DataFrame, basket_page: str = BASKET_PAGE,
     close the windows of all others.  Records dated after their arrival match if they arrive within ``late_hours``.
     """
     span = minutes * MICROS_PER_MINUTE
-    events = decode_stream(records.withColumnRenamed("timestamp", "broker_time"), keep=["partition", "offset", "broker_time"])
-    on_time = events.where(
-        F.col("user_id").isNotNull() & (F.col(TS) >= F.col("broker_time") - F.expr(f"INTERVAL {late_hours} HOURS")))
+
+    def on_time(candidates: DataFrame) -> DataFrame:
+        return decode_stream(candidates.withColumnRenamed("timestamp", "broker_time"), keep=["partition", "offset", "broker_time"]).where(
+            F.col("user_id").isNotNull() & (F.col(TS) >= F.col("broker_time") - F.expr(f"INTERVAL {late_hours} HOURS")))
+
     slot = whole_spans(F.unix_micros(TS), span)
     # One second more, because a record exactly at the watermark counts as late.
     delay = f"{late_hours * 3600 + 1} seconds"
     seen = F.least(TS, "broker_time")
-    baskets = on_time.where(F.col("page_url") == basket_page).select(
+    baskets = on_time(records.where(_may_open(basket_page))).where(F.col("page_url") == basket_page).select(
         F.col("partition").alias("basket_partition"), F.col("offset").alias("basket_offset"), "user_id",
         F.col(TS).alias("basket_time"), slot.alias("slot"), seen.alias("basket_seen")).withWatermark("basket_seen", delay)
-    purchases = on_time.where(_bought()).select(
+    purchases = on_time(records.where(_may_buy())).where(_bought()).select(
         F.col("partition").alias("purchase_partition"), F.col("offset").alias("purchase_offset"), F.col("user_id").alias("buyer"),
         F.col(TS).alias("purchase_time"), "conversion_value", F.explode(F.array(slot, slot - 1)).alias("purchase_slot"),
         seen.alias("purchase_seen")).withWatermark("purchase_seen", delay)

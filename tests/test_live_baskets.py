@@ -55,7 +55,9 @@ def test_purchases_find_their_basket_views(spark, sf_dir, name):
     assert want and sorted(rows_of_spark(live.basket_purchase_matches(spark, folder))) == want
 
 
-def test_matches_do_not_depend_on_micro_batches(spark, tmp_path):
+@pytest.mark.parametrize("batch_bytes", [1, live.BATCH_BYTES])
+def test_matches_do_not_depend_on_micro_batches(spark, tmp_path, monkeypatch, batch_bytes):
+    monkeypatch.setattr(live, "BATCH_BYTES", batch_bytes)
     folder = tmp_path / "click_messages.parquet"
     batches = [
         [record(0, "a", 0, "/basket", 0, 0), record(1, "b", 30, "/done", 5, 30), record(2, "clock", 90_000, "/basket", 0, 31)],
@@ -89,3 +91,22 @@ def test_alerts_go_on_after_a_restart(spark, tmp_path):
     assert {r.batch_id: r["count"] for r in written.collect()} == {0: 2, 1: 1}
     assert run([record(3, "late", 30, "/done", 9.5, 79)]) == ["gone"]
     assert run([record(4, "other", 0, "/", 0, 80)]) == ["gone", "new"]
+
+
+@pytest.mark.parametrize("job,checkpoint", [
+    (live.basket_purchase_matches, "checkpoints/basket_matches"),
+])
+def test_small_files_share_a_micro_batch(spark, tmp_path, monkeypatch, job, checkpoint):
+    for i in range(3):
+        land(spark, tmp_path / "click_messages.parquet", [record(i, "a", i, "/basket", 0, i)])
+    monkeypatch.setattr(live, "job_folder", lambda *_: f"{tmp_path}/job")
+    job(spark, str(tmp_path))
+    assert [f for f in os.listdir(tmp_path / "job" / checkpoint / "sources" / "0") if not f.startswith(".")] == ["0"]
+
+
+def test_escaped_payloads_match(spark):
+    # Made-up payloads that spell the page or the member's name with escape sequences.
+    texts = [r'"page_url": "\/basket"', r'"page_url": "/basket"', r'"conversion_value": 5', '"conversion_value" : 0.05', '"conversion_value": 0.0']
+    rows = [(None, ('{"timestamp": "2025-06-02T08:00:00", "user_id": "a", %s}' % t).encode(), "clickstream", 0, i, START, 0) for i, t in enumerate(texts)]
+    got = baskets.basket_purchase_matches(spark.createDataFrame(rows, ENVELOPE_SCHEMA)).collect()
+    assert sorted((r.basket_offset, r.purchase_offset) for r in got) == [(0, 2), (0, 3), (1, 2), (1, 3)]

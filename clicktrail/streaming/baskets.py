@@ -40,7 +40,8 @@ def basket_states(records: DataFrame, basket_page: str = BASKET_PAGE) -> DataFra
     identified visitors who opened the basket or bought something belong to a visit.
     """
     opened = F.col("page_url") == basket_page
-    events = decode_stream(records.withColumnRenamed("timestamp", "broker_time"), keep=["broker_time"])
+    payload = F.when(_may_open(basket_page) | _may_buy(), F.col("value"))
+    events = decode_stream(records.select(F.col("timestamp").alias("broker_time"), payload.alias("value")), keep=["broker_time"])
     in_visit = F.col("user_id").isNotNull() & F.col("session_id").isNotNull() & F.col(TS).isNotNull() & (opened | _bought())
     return events.groupBy(*[F.when(in_visit, F.col(c)).alias(c) for c in VISIT]).agg(
         F.max("broker_time").alias("latest"),

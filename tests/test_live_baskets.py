@@ -96,6 +96,7 @@ def test_alerts_go_on_after_a_restart(spark, tmp_path):
 @pytest.mark.parametrize("job,checkpoint", [
     (live.basket_purchase_matches, "checkpoints/basket_matches"),
     (live.abandoned_basket_alerts, "checkpoints/basket_alerts"),
+    (live.page_views_watermarked, "checkpoint"),
 ])
 def test_small_files_share_a_micro_batch(spark, tmp_path, monkeypatch, job, checkpoint):
     for i in range(3):

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicktrail.functions.time import event_time
+from clicktrail.workspace import job_folder
 
 OPENING = 3
 HASHED_SIGNS = 4096
@@ -61,7 +62,10 @@ def score_visits(model: PipelineModel, visits: DataFrame) -> DataFrame:
 
 def purchase_forecast(events: DataFrame, model_path: str, cutoff: dt.datetime) -> DataFrame:
     """Learn from visits that began before ``cutoff`` (UTC), store the model at ``model_path`` and score all later visits with it."""
-    visits = opened_visits(events)
+    spark, opened = events.sparkSession, f"{job_folder(events.sparkSession, 'opened_visits')}/table"
+    # Stored, because learning and scoring both need them and it takes a sort of all events to find them.
+    opened_visits(events).write.parquet(opened)
+    visits = spark.read.parquet(opened)
     before = F.col("start") < F.timestamp_micros(F.lit(int(cutoff.replace(tzinfo=dt.timezone.utc).timestamp() * 1_000_000)))
     learn_purchases(visits.where(before)).write().save(model_path)
     return score_visits(PipelineModel.load(model_path), visits.where(~before))

@@ -141,3 +141,7 @@ def test_the_opening_tells_nothing_of_later_rows(spark):
     got = {r.session_id: (r.bought, sorted(r.signs)) for r in forecast.opened_visits(spark.createDataFrame(rows, schema)).collect()}
     assert got.keys() == {"buys", "looks"} and got["buys"][0] and not got["looks"][0]
     assert got["buys"][1] == got["looks"][1]
+
+
+def test_learning_and_scoring_share_the_opened_visits(spark, sf_dir):
+    assert "Window" not in storage.purchase_forecast(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()

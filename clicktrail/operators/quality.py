@@ -88,9 +88,19 @@ def dedupe_repeated_messages(messages: DataFrame) -> DataFrame:
     return alone.unionByName(exact)
 
 
+def copies_together(events: DataFrame) -> DataFrame:
+    """``events`` dealt out so that all copies of one are in one task, ready to be grouped by all fields without another shuffle.
+
+    Most events have no copy.  Grouping them where they are read would hold all
+    rows of a file part in one task's memory and save next to nothing.
+    """
+    # Grouping takes 0.0 and -0.0 as equal, dealing out does not; so the amount has no say in it.
+    return events.repartition(*[c for c in EVENT_FIELDS if c != "conversion_value"])
+
+
 def dedupe_landed_events(events: DataFrame) -> DataFrame:
     """One row per distinct event (13 fields, null equal to null): earliest landing and copies."""
-    return events.groupBy(*EVENT_FIELDS).agg(
+    return copies_together(events).groupBy(*EVENT_FIELDS).agg(
         F.min("processing_time").alias("processing_time"), F.count(F.lit(1)).alias("copies")
     ).select(*LANDED_FIELDS, "copies")
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktrail.functions.time import event_time, utc_date
+from clicktrail.operators.quality import copies_together
 from clicktrail.schema import EVENT_FIELDS, LANDED_FIELDS
 from clicktrail.workspace import path_exists
 
@@ -54,9 +55,11 @@ def merge_event_history(spark: SparkSession, sources: list[DataFrame], target: s
     table, each event with its highest count.
     """
     union = reduce(DataFrame.unionByName, [s.select(*EVENT_FIELDS) for s in sources])
-    fresh = union.groupBy(*EVENT_FIELDS).agg(F.count(F.lit(1)).alias("copies"))
+    fresh = copies_together(union).groupBy(*EVENT_FIELDS).agg(F.count(F.lit(1)).alias("copies"))
     stored = spark.read.parquet(target) if path_exists(spark, target) else None
     if stored is not None:
         fresh = fresh.join(stored, _same_event(fresh, stored) & (stored["copies"] >= fresh["copies"]), "left_anti")
     fresh.write.mode("append").parquet(target)
-    return spark.read.parquet(target).groupBy(*EVENT_FIELDS).agg(F.max("copies").alias("copies"))
+    merged = spark.read.parquet(target)
+    # The first merge stores each event once; only later ones add rows for events that have more copies now.
+    return merged if stored is None else copies_together(merged).groupBy(*EVENT_FIELDS).agg(F.max("copies").alias("copies"))

@@ -63,3 +63,9 @@ def test_a_file_read_by_several_tasks_keeps_its_line_numbers(spark, tmp_path):
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     want = {("one.jsonl", i): line for i, line in enumerate(lines, 1)} | {("two.jsonl", i): line for i, line in enumerate(lines[:7], 1)}
     assert got == want
+
+
+def test_first_merge_is_read_back_as_stored(spark, tmp_path):
+    events = spark.createDataFrame([(None,) * 13] * 2, EVENT_SCHEMA)
+    merged = storage.merge_event_history(spark, [events], f"{tmp_path}/t")
+    assert "Exchange" not in merged._jdf.queryExecution().executedPlan().toString() and [r.copies for r in merged.collect()] == [2]

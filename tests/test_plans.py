@@ -60,3 +60,9 @@ def test_entry_and_exit_counts_sum_to_sessions(spark, sf_dir):
     sessions = click_events(spark, sf_dir).select("session_id").distinct().count()
     assert landed.entry_pages(spark, sf_dir).groupBy().sum("count").first()[0] == sessions
     assert landed.exit_pages(spark, sf_dir).groupBy().sum("count").first()[0] == sessions
+
+
+def test_landed_copies_are_grouped_after_the_shuffle(spark, sf_dir):
+    """Grouping before it would hold a file part's events in memory and hardly shrink them."""
+    plan = _plan(landed.dedupe_landed_events(spark, sf_dir))
+    assert plan.count("Exchange") == 1 and "HashAggregate" not in plan.split("Exchange")[1]

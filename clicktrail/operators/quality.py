@@ -16,6 +16,8 @@ from clicktrail.functions.time import event_time, utc_hour_start
 from clicktrail.schema import EVENT_FIELDS, EVENT_SCHEMA, LANDED_FIELDS
 
 TIMESTAMP_ONLY = T.StructType([EVENT_SCHEMA["timestamp"]])
+#: Events that one task groups by all their fields; it holds about 1 KB of memory for each.
+EVENTS_A_TASK = 100_000
 
 
 def quarantine_reason(messages: DataFrame) -> DataFrame:
@@ -93,9 +95,11 @@ def copies_together(events: DataFrame) -> DataFrame:
 
     Most events have no copy.  Grouping them where they are read would hold all
     rows of a file part in one task's memory and save next to nothing.
+    The number of tasks grows with the events, so that what one task holds does not.
     """
+    tasks = events.count() // EVENTS_A_TASK + 1
     # Grouping takes 0.0 and -0.0 as equal, dealing out does not; so the amount has no say in it.
-    return events.repartition(*[c for c in EVENT_FIELDS if c != "conversion_value"])
+    return events.repartition(tasks, *[c for c in EVENT_FIELDS if c != "conversion_value"])
 
 
 def dedupe_landed_events(events: DataFrame) -> DataFrame:

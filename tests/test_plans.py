@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
+from clicktrail.operators import quality
 from clicktrail.plans import broker, landed
+from clicktrail.schema import EVENT_SCHEMA
 
 BATCH_JOBS = [
     landed.conversion_by_referrer,
@@ -66,3 +69,11 @@ def test_landed_copies_are_grouped_after_the_shuffle(spark, sf_dir):
     """Grouping before it would hold a file part's events in memory and hardly shrink them."""
     plan = _plan(landed.dedupe_landed_events(spark, sf_dir))
     assert plan.count("Exchange") == 1 and "HashAggregate" not in plan.split("Exchange")[1]
+
+
+def test_events_in_one_task_do_not_grow_with_the_table(spark, monkeypatch):
+    monkeypatch.setattr(quality, "EVENTS_A_TASK", 100, raising=False)
+    for n in (1_000, 10_000):
+        events = spark.range(n).select(*[F.col("id").cast(f.dataType).alias(f.name) for f in EVENT_SCHEMA], F.current_timestamp().alias("processing_time"))
+        tasks = quality.dedupe_landed_events(events).groupBy(F.spark_partition_id()).count().collect()
+        assert sum(t["count"] for t in tasks) == n and max(t["count"] for t in tasks) < 200

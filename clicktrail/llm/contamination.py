@@ -18,6 +18,7 @@ join.  The filter grows with the benchmark and never rejects a true match.
 from __future__ import annotations
 
 import re
+import struct
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -40,6 +41,10 @@ LEAST_TEMPLATES = 3
 FILTER_BITS = 1 << 23
 WINDOW_BITS = 64
 MOST_WORDS = 500_000
+#: Texts are hashed together until they have this many characters.
+GROUP_CHARS = 500_000
+#: What is kept of a word: three hashes and a flag.
+RECORD = struct.Struct("=4Q")
 EDGES = re.compile(r"^[\W_]+|[\W_]+$")
 NUMBER = re.compile(r"\d[\d.,:/]*\w{0,2}")
 UNITS = frozenset("""mm cm m km in ft yd mi inch inches foot feet yard yards mile miles metre metres meter meters kilometre kilometres
@@ -51,81 +56,115 @@ POWERS = np.cumprod(np.full(WINDOW, 0x9E3779B97F4A7C15, np.uint64), dtype=np.uin
 WINDOWS = "id long, position int, size int, window long, windows int, templates int, templated boolean, slots array<string>"
 
 
+def core(word: str) -> str:
+    """``word`` without the punctuation around it."""
+    if word.isalnum():
+        return word
+    return word[:-1] if word[:-1].isalnum() else EDGES.sub("", word)
+
+
 class Words(dict):
     """For each word: its template hash at the start of a sentence and inside one, whether it ends a sentence, and its own hash."""
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= MOST_WORDS:
             self.clear()
-        core = EDGES.sub("", word)
-        low = core.lower()
-        first = SLOTS["number"] if NUMBER.fullmatch(low) else SLOTS["unit"] if low in UNITS else xxhash.xxh64_intdigest(low)
-        inside = SLOTS["name"] if core[:1].isupper() and first not in SLOTS.values() else first
-        out = self[word] = np.array([first, inside, word[-1] in ".!?:", xxhash.xxh64_intdigest(low, 1)], np.uint64).tobytes() if core else b""
+        plain = core(word)
+        low = plain.lower()
+        kind = "number" if low[:1].isdecimal() and NUMBER.fullmatch(low) else "unit" if low in UNITS else None
+        first = SLOTS[kind] if kind else xxhash.xxh64_intdigest(low)
+        inside = SLOTS["name"] if not kind and plain[:1].isupper() else first
+        out = self[word] = RECORD.pack(first, inside, word[-1] in ".!?:", xxhash.xxh64_intdigest(low, 1)) if plain else b""
         return out
 
 
-def template(text: str, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The template hashes of a text's words, the same with names as plain words, and the hashes of the words themselves."""
-    parts = np.frombuffer(b"".join(map(words.__getitem__, text.split())), np.uint64).reshape(-1, 4)
-    inside = np.append(False, parts[:-1, 2] == 0)[:len(parts)]
-    return np.where(inside, parts[:, 1], parts[:, 0]), parts[:, 0], parts[:, 3]
-
-
-def rolled(hashes: np.ndarray, size: int) -> np.ndarray:
-    """A hash for each window of ``size`` words."""
-    n = max(0, len(hashes) - size + 1)
-    out = np.full(n, size, np.uint64)
-    for i in range(size if n else 0):
-        out += hashes[i:i + n] * POWERS[i]
+def rolled(hashes: np.ndarray, size: int, at: np.ndarray | slice) -> np.ndarray:
+    """A hash for each window of ``size`` words that starts ``at`` one of these places."""
+    starts = np.lib.stride_tricks.sliding_window_view(hashes, size)[at]
+    out = np.full(len(starts), size, np.uint64)
+    for i in range(size):
+        out += starts[:, i] * POWERS[i]
     return out ^ out >> np.uint64(31)
 
 
 def windows(hashes: np.ndarray, size: int, literal: np.ndarray | None = None) -> np.ndarray:
     """A hash for each window of ``size`` template words; if it is short or mostly slots, that of the ``literal`` words or 0."""
-    out = rolled(hashes, size)
-    if not len(out):
-        return out
-    slots = np.append(0, np.cumsum(np.isin(hashes, np.array(list(SLOTS.values()), np.uint64))))
-    plain = (2 * (slots[size:] - slots[:len(out)]) > size) | (size < LEAST_WORDS)
-    if plain.any():
-        out[plain] = 0 if literal is None else rolled(literal, size)[plain]
+    out = rolled(hashes, size, slice(None))
+    slots = np.append(0, np.cumsum(is_slot(hashes)))
+    plain = np.flatnonzero((2 * (slots[size:] - slots[:len(out)]) > size) | (size < LEAST_WORDS))
+    out[plain] = 0 if literal is None else rolled(literal, size, plain)
     return out
 
 
+def is_slot(hashes: np.ndarray) -> np.ndarray:
+    number, unit, name = (hashes == np.uint64(h) for h in SLOTS.values())
+    return number | unit | name
+
+
+def text_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[list[tuple[int | None, str]]]:
+    """The rows of ``batches``, taken together until they have ``GROUP_CHARS`` characters."""
+    for batch in batches:
+        group, chars = [], 0
+        for at in range(0, batch.num_rows, 500):
+            for row_id, text in zip(*(c.to_pylist() for c in batch.slice(at, 500).columns)):
+                group.append((row_id, text or ""))
+                chars += len(text or "")
+                if chars >= GROUP_CHARS:
+                    yield group
+                    group, chars = [], 0
+        if group:
+            yield group
+
+
+def hashed_texts(batches: Iterable[pa.RecordBatch], sizes: list[int] | None, bits: np.ndarray | None) -> Iterator[pa.RecordBatch]:
+    """``template_windows`` for batches of ids and texts.
+
+    Many texts are hashed at once, end to end; windows that reach into the next text are left out.
+    """
+    words = Words()
+    for group in text_groups(batches):
+        split = [text.split() for _, text in group]
+        records = [b"".join(map(words.__getitem__, text)) for text in split]
+        counts = np.array([len(r) // RECORD.size for r in records])
+        ends = np.cumsum(counts)
+        starts, row = ends - counts, np.repeat(np.arange(len(group)), counts)
+        first, inner, last, literal = np.frombuffer(b"".join(records), np.uint64).reshape(-1, 4).T.copy()
+        opens = np.append(True, last[:-1] == 1)[:len(row)]
+        opens[starts[counts > 0]] = True
+        hashes, kept, out = np.where(opens, first, inner), {}, []
+        own_size = np.clip(counts, LEAST_SHORT, WINDOW)
+        for size in sizes or np.unique(own_size).tolist():
+            if len(row) < size:
+                continue
+            within = row[:len(row) - size + 1] == row[size - 1:]
+            if not sizes:
+                within &= own_size[row[:len(within)]] == size
+            found, cased = windows(hashes, size) * within, windows(first, size, literal) * within
+            templates, either = (np.append(0, np.cumsum(n)) for n in (found != 0, (found != 0) | (cased != 0)))
+            for form, own_hashes, known in ((found, hashes, found != 0), (cased, first, (cased != 0) & (cased != found))):
+                if bits is not None:
+                    place = form & np.uint64(64 * len(bits) - 1)
+                    known &= bits[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1) == 1
+                for i in np.flatnonzero(known).tolist():
+                    r = int(row[i])
+                    if r not in kept:
+                        kept[r] = split[r] if len(split[r]) == counts[r] else [w for w in split[r] if words[w]]
+                    start, end = int(starts[r]), min(int(ends[r]), len(found))
+                    own = [core(kept[r][k - start]).lower() for k in (i + np.flatnonzero(is_slot(own_hashes[i:i + size]))).tolist()]
+                    out.append((group[r][0], i - start, size, int(form[i]) - (1 << 63), int(either[end] - either[start]),
+                                int(templates[end] - templates[start]), bool(found[i]), own))
+        kinds = [pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int32(), pa.int32(), pa.bool_(), pa.list_(pa.string())]
+        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out) if out else [()] * 8, kinds)],
+                                         ["id", "position", "size", "window", "windows", "templates", "templated", "slots"])
+
+
 def template_windows(rows: DataFrame, sizes: list[int] | None = None, bits: np.ndarray | None = None) -> DataFrame:
     """The windows of each row of ``rows`` (an id and a text), with the values that stand in their slots.
 
     Without ``sizes`` a text shorter than a window is one window of its own length.
     With ``bits`` only windows that pass the filter are returned.
     """
-
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, slots = Words(), set(SLOTS.values())
-        for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                out = []
-                for row_id, text in zip(*(c.to_pylist() for c in batch.slice(at, 500).columns)):
-                    (hashes, plain, literal), values = template(text or "", words), None
-                    named = not np.array_equal(hashes, plain)
-                    for size in sizes or [min(WINDOW, max(LEAST_SHORT, len(hashes)))]:
-                        found = windows(hashes, size)
-                        cased = windows(plain, size, literal) if named or not found.all() else found
-                        templates, either = int((found != 0).sum()), int(((found != 0) | (cased != 0)).sum())
-                        for form, own_hashes, known in ((found, hashes, found != 0), (cased, plain, (cased != 0) & (cased != found))):
-                            if bits is not None:
-                                place = form % np.uint64(64 * len(bits))
-                                known &= bits[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1) == 1
-                            for i in np.flatnonzero(known).tolist():
-                                if values is None:
-                                    values = [EDGES.sub("", w).lower() for w in text.split() if words[w]]
-                                own = [values[k] for k in range(i, i + size) if int(own_hashes[k]) in slots]
-                                out.append((row_id, i, size, int(form[i]) - (1 << 63), either, templates, bool(found[i]), own))
-                kinds = [pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int32(), pa.int32(), pa.bool_(), pa.list_(pa.string())]
-                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out) if out else [()] * 8, kinds)],
-                                                 ["id", "position", "size", "window", "windows", "templates", "templated", "slots"])
-
-    return rows.mapInArrow(run, WINDOWS)
+    return rows.mapInArrow(lambda batches: hashed_texts(batches, sizes, bits), WINDOWS)
 
 
 def _filter_bits(known: DataFrame) -> np.ndarray:
